@@ -264,8 +264,10 @@ def align_matched(tt: Timetable, matched: DataFrame) -> DataFrame:
               .withColumn("origin", service_day_origin("start_date", "agency_timezone"))
               .withColumn("_idx", _align(F.col("stus"), F.col("stops"))))
 
-    def per_update(u, i):
-        k = F.get(F.col("_idx"), i)
+    def per_update(z, i):
+        # Each update travels with its own alignment, so the fold above is referenced
+        # once per row, never once per element.
+        u, k = z["u"], z["k"]
         aligned = k.isNotNull()
         s = F.get(F.col("stops"), k)
         arr = F.col("origin") + s["arrival_sec"]
@@ -280,7 +282,8 @@ def align_matched(tt: Timetable, matched: DataFrame) -> DataFrame:
             F.when(aligned, F.lit(SCHEDULED)).otherwise(u["schedule_relationship"]).alias("schedule_relationship"),
             F.when(aligned, arr).alias("sched_arrival"), F.when(aligned, dep).alias("sched_departure"))
 
-    aligned = (joined.withColumn("updates", F.transform(F.coalesce("stus", F.array()), per_update))
+    zipped = F.arrays_zip(F.coalesce("stus", F.array()).alias("u"), F.col("_idx").alias("k"))
+    aligned = (joined.withColumn("updates", F.transform(zipped, per_update))
                .drop("_idx", "stops", "origin"))
     return aligned.unionByName(miss, allowMissingColumns=True)
 
