@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -60,3 +60,16 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
         return tempfile.mkdtemp(prefix=f"{label}-", dir=local)
     import uuid
     return f"{root}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Writes ``df`` as Parquet to a fresh folder below the work root and reads it back.
+
+    This cuts the lineage of a large intermediate result that several later
+    steps read: it is computed once, survives the loss of the executors that
+    computed it, and later plans start from a scan instead of repeating its plan.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, label)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
