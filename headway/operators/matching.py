@@ -30,7 +30,7 @@ from headway.functions.gtfs import id_suffixes, non_empty, parse_yyyymmdd, servi
 from headway.operators.entities import ENTITY_KEY, anchor_of, dedup_entities
 from headway.operators.schedule import (frequency_trips, service_days, stop_index, trip_stop_lists,
                                         version_timezones, with_seconds)
-from headway.operators.versions import MAX_VERSIONS, retained_versions, with_versions
+from headway.operators.versions import MAX_VERSIONS, retained_digest_list, with_versions
 
 TIER_NAMES = ("exact", "by_suffix")
 SCHEDULED = 0
@@ -40,8 +40,9 @@ MATCH_KEY = ENTITY_KEY + ["schedule_digest"]
 class Timetable:
     """The retained timetable versions, prepared for matching.
 
-    ``max_versions`` bounds the version list, which is broadcast into every
-    semi-join that restricts the timetable tables to retained versions.
+    ``max_versions`` bounds the version list. It is resolved once, when the
+    timetable is prepared, and restricts every timetable table by a literal
+    filter that the Parquet scans apply.
     """
 
     def __init__(self, trips: DataFrame, stop_times: DataFrame, calendar: DataFrame, calendar_dates: DataFrame,
@@ -50,10 +51,10 @@ class Timetable:
         self.fetches = fetches
         self.max_versions = max_versions
         self.separator = separator
-        self.retained = F.broadcast(retained_versions(fetches, max_versions).select("schedule_digest"))
+        self.digests = retained_digest_list(fetches, max_versions)
 
         def keep(df: DataFrame) -> DataFrame:
-            return df.join(self.retained, "schedule_digest", "left_semi")
+            return df.filter(F.col("schedule_digest").isin(self.digests))
 
         self.trips = keep(trips)
         self.stop_times = keep(stop_times)
@@ -181,7 +182,7 @@ def match_trip_updates(tt: Timetable, entities: DataFrame) -> DataFrame:
     best = (tu_candidates(tt, tus)
             .groupBy(*MATCH_KEY)
             .agg(F.min(F.struct("tier", "stop_index", "trip_id")).alias("best")))
-    fanned = with_versions(tus, tt.fetches, tt.max_versions)
+    fanned = with_versions(tus, tt.fetches, tt.max_versions, tt.digests)
     return (fanned.join(best, MATCH_KEY, "left")
             .withColumn("matched_trip_id", F.col("best.trip_id"))
             .withColumn("tier", F.col("best.tier"))
@@ -220,7 +221,7 @@ def match_vehicle_positions(tt: Timetable, entities: DataFrame) -> DataFrame:
               .filter(F.col("n") == 1)
               .groupBy(*MATCH_KEY)
               .agg(F.min(F.struct("tier", "trip_id")).alias("best")))
-    fanned = with_versions(vps, tt.fetches, tt.max_versions)
+    fanned = with_versions(vps, tt.fetches, tt.max_versions, tt.digests)
     return (fanned.join(unique, MATCH_KEY, "left")
             .withColumn("matched_trip_id", F.col("best.trip_id"))
             .withColumn("tier", F.col("best.tier"))

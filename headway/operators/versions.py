@@ -71,17 +71,32 @@ def feed_registry(feed_names: DataFrame, fetches: DataFrame) -> DataFrame:
     return feed_names.select("feed_name").distinct().withColumn("schedule_feed_name", schedule_feed)
 
 
-def with_versions(df: DataFrame, fetches: DataFrame, max_versions: int = MAX_VERSIONS) -> DataFrame:
+def retained_digest_list(fetches: DataFrame, max_versions: int = MAX_VERSIONS) -> list[str]:
+    """Digests of the retained versions of the archive's timetable feed, newest first.
+
+    The list has at most ``max_versions`` entries whatever the size of the
+    archive, so it is resolved once per job and then used as literals: version
+    filters reach the Parquet scans (and prune partitions of version-partitioned
+    tables), and the fan-out to versions is a narrow explode instead of a join.
+    """
+    schedule_feed = fetches.agg(F.min("schedule_feed_name")).first()[0]
+    ranked = (version_retention(fetches, max_versions)
+              .filter(F.col("retained") & (F.col("schedule_feed_name") == F.lit(schedule_feed)))
+              .orderBy("rank").select("schedule_digest").collect())
+    return [r[0] for r in ranked]
+
+
+def with_versions(df: DataFrame, fetches: DataFrame, max_versions: int = MAX_VERSIONS,
+                  digests: list[str] | None = None) -> DataFrame:
     """Pairs every row of a realtime DataFrame with every retained timetable version.
 
-    The retained list is bounded by ``max_versions`` per timetable feed, so it is
-    broadcast; the join key is the timetable feed, never a bare cross product.
+    All realtime feeds belong to the archive's one timetable feed, so each row
+    gets one copy per retained digest of that feed; ``digests`` may be passed
+    when the caller resolved them already.
     """
-    schedule_feed = fetches.select(F.min("schedule_feed_name")).scalar()
-    kept = retained_versions(fetches, max_versions).select("schedule_feed_name", "schedule_digest")
-    return (df.withColumn("schedule_feed_name", schedule_feed)
-            .join(F.broadcast(kept), "schedule_feed_name")
-            .drop("schedule_feed_name"))
+    digests = retained_digest_list(fetches, max_versions) if digests is None else digests
+    versions_ = F.array(*[F.lit(d) for d in digests]).cast("array<string>")
+    return df.withColumn("schedule_digest", F.explode(versions_))
 
 
 def feed_catalog(fetches: DataFrame, feed_names: DataFrame, max_versions: int = MAX_VERSIONS) -> DataFrame:
