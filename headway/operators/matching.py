@@ -229,15 +229,28 @@ def match_vehicle_positions(tt: Timetable, entities: DataFrame) -> DataFrame:
             .drop("best"))
 
 
-def _align(stus, stops) -> F.Column:
+def stop_visits(stops) -> F.Column:
+    """A trip's visits per stop ID: map of stop_id to its (stop_index, stop_sequence) list in stop order.
+
+    Built once per trip, so aligning an update looks at the one or two visits of
+    its own stop instead of scanning the whole stop list.
+    """
+    ids = F.array_distinct(F.transform(stops, lambda s: s["stop_id"]))
+    return F.map_from_arrays(ids, F.transform(ids, lambda k: F.transform(
+        F.filter(stops, lambda s: s["stop_id"] == k),
+        lambda s: F.struct(s["stop_index"].alias("stop_index"), s["stop_sequence"].alias("stop_sequence")))))
+
+
+def _align(stus, visits) -> F.Column:
     """Greedy loop-safe alignment: the scheduled stop index of each stop update, or null.
 
-    A cursor starts at -1; each update takes the first scheduled stop after the
-    cursor with the same stop ID (and the same sequence when the update has one)
-    and moves the cursor there. A miss leaves the cursor unchanged.
+    A cursor starts at -1; each update takes the first scheduled visit of its stop
+    ID after the cursor (with the same sequence when the update has one) and moves
+    the cursor there. A miss leaves the cursor unchanged.
     """
     def step(acc, u):
-        hit = F.get(F.filter(stops, lambda s: (s["stop_index"] > acc["cur"]) & (s["stop_id"] == u["stop_id"])
+        candidates = F.coalesce(F.try_element_at(visits, u["stop_id"]), F.array())
+        hit = F.get(F.filter(candidates, lambda s: (s["stop_index"] > acc["cur"])
                              & (u["stop_sequence"].isNull() | (s["stop_sequence"] == u["stop_sequence"]))), 0)
         return F.struct(F.coalesce(hit["stop_index"], acc["cur"]).alias("cur"),
                         F.concat(acc["idx"], F.array(hit["stop_index"])).alias("idx"))
@@ -258,12 +271,13 @@ def align_matched(tt: Timetable, matched: DataFrame) -> DataFrame:
     """
     hit = matched.filter(F.col("matched_trip_id").isNotNull())
     miss = matched.filter(F.col("matched_trip_id").isNull())
-    lists = tt.stop_lists.withColumnRenamed("trip_id", "matched_trip_id")
+    lists = (tt.stop_lists.withColumnRenamed("trip_id", "matched_trip_id")
+             .withColumn("_visits", stop_visits(F.col("stops"))))
     zones = F.broadcast(tt.timezones)
     joined = (hit.join(lists, ["schedule_digest", "matched_trip_id"], "left")
               .join(zones, "schedule_digest", "left")
               .withColumn("origin", service_day_origin("start_date", "agency_timezone"))
-              .withColumn("_idx", _align(F.col("stus"), F.col("stops"))))
+              .withColumn("_idx", _align(F.col("stus"), F.col("_visits"))))
 
     def per_update(z, i):
         # Each update travels with its own alignment, so the fold above is referenced
@@ -285,7 +299,7 @@ def align_matched(tt: Timetable, matched: DataFrame) -> DataFrame:
 
     zipped = F.arrays_zip(F.coalesce("stus", F.array()).alias("u"), F.col("_idx").alias("k"))
     aligned = (joined.withColumn("updates", F.transform(zipped, per_update))
-               .drop("_idx", "stops", "origin"))
+               .drop("_idx", "_visits", "stops", "origin"))
     return aligned.unionByName(miss, allowMissingColumns=True)
 
 
