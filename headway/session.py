@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+_made: list[str] = []
+
 
 def build_session(master: str | None = None, app_name: str = "headway",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
@@ -36,30 +40,21 @@ def build_session(master: str | None = None, app_name: str = "headway",
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, stream state and intermediate tables.
 
-    It is the session's ``spark.checkpoint.dir``. Only a local session without one
-    gets a fresh private folder, which then becomes the session's setting.
+    It is the session's ``spark.checkpoint.dir``. A session without one uses a
+    folder below its warehouse, which all executors share as well.
     """
     configured = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder shared by all executors")
-    folder = tempfile.mkdtemp(prefix="headway-work-")
-    spark.conf.set(CHECKPOINT_KEY, folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    if not configured:
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
+        spark.conf.set(CHECKPOINT_KEY, configured)
+    return configured.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, uniquely named folder below the work root for one run of one job."""
-    root = work_root(spark)
-    if root.startswith("file:") or "://" not in root:
-        local = root[5:] if root.startswith("file:") else root
-        os.makedirs(local, exist_ok=True)
-        return tempfile.mkdtemp(prefix=f"{label}-", dir=local)
-    import uuid
-    return f"{root}/{label}-{uuid.uuid4().hex}"
+    """The path of a fresh, uniquely named folder below the work root; the first writer creates it."""
+    path = f"{work_root(spark)}/{label}-{uuid.uuid4().hex}"
+    _made.append(path)
+    return path
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
@@ -69,7 +64,33 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     steps read: it is computed once, survives the loss of the executors that
     computed it, and later plans start from a scan instead of repeating its plan.
     """
-    spark = df.sparkSession
-    path = new_work_dir(spark, label)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
+    """Marks a narrow, already written table for broadcast if it has at most ``max_rows`` rows.
+
+    The count reads file footers only. A larger table comes back unmarked, and
+    the join shuffles instead.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
+@contextmanager
+def work_scope(spark: SparkSession) -> Iterator[None]:
+    """Removes the intermediate folders made inside the block when it ends.
+
+    For jobs that write their result themselves: nothing may read the
+    intermediate tables afterwards.
+    """
+    before = len(_made)
+    try:
+        yield
+    finally:
+        jvm = spark.sparkContext._jvm
+        for path in _made[before:]:
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        del _made[before:]
