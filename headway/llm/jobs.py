@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.llm import contamination, lines, quality, shards, tokens
+from headway.llm import contamination, lines, near_copies, quality, shards, tokens
 from headway.session import materialize
 from headway.sources.tables import read_table
 
@@ -75,3 +75,9 @@ def assign_shards(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return dealt.select(
         "row.doc_id", "size", "row.text_crc32",
         F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def group_near_copies(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Size of every document's shingle set, and the group of near copies it belongs to."""
+    grouped = near_copies.group_near_copies(read_table(spark, corpus_dir, "documents"))
+    return grouped.select("doc_id", "n_shingles", "component_id")

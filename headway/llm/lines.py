@@ -28,11 +28,13 @@ def segment_keys(line: Column, max_edits: int) -> Column:
     longer one it probes, for each possible shorter length, the substrings that can be an
     unchanged segment of a line of that length. Edits before and after a segment
     add up to ``max_edits`` at most, which bounds how far it can have moved.
+
+    ``line`` is in UTF-32: with four bytes to a character, cutting needs no scan.
     """
     pieces = max_edits + 1
     keys = []
     for fewer in range(max_edits + 1):
-        length = F.length(line) - fewer
+        length = F.shiftright(F.octet_length(line), 2) - fewer
         size = F.floor(length / pieces).cast("int")
         for i in range(pieces):
             start = size * i
@@ -40,7 +42,7 @@ def segment_keys(line: Column, max_edits: int) -> Column:
             first = max(-i, fewer - (max_edits - i))
             last = min(i, fewer + (max_edits - i))
             for moved in range(first, last + 1):
-                key = F.xxhash64(length, F.lit(i), F.substr(line, start + moved + 1, width))
+                key = F.xxhash64(length, F.lit(i), F.substr(line, (start + moved) * 4 + 1, width * 4))
                 keys.append(F.struct(key.alias("key"), F.lit(fewer == 0 and moved == 0).alias("own")))
     return F.array(*keys)
 
@@ -48,7 +50,7 @@ def segment_keys(line: Column, max_edits: int) -> Column:
 def long_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     """The lines long enough to compare, without surrounding white space, with their place and hash."""
     lines = docs.select(*text_key(), F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
-    line = F.trim(F.regexp_replace("raw", r"^\s+|\s+$", ""))
+    line = F.btrim("raw", F.lit(" \t\r\x0b\x0c"))
     return (lines.select("key_id", "key_text", "line_no", line.alias("line"))
             .where(F.length("line") >= min_chars).withColumn("hash", F.xxhash64("line")))
 
@@ -60,7 +62,8 @@ def near_copies(lines: DataFrame, max_edits: int) -> DataFrame:
     counting them combines copies of a line before the shuffle, however frequent
     it is. Only lines with such a key are joined, and the join yields confirmed pairs only.
     """
-    keyed = lines.select("hash", "line", F.inline(segment_keys(F.col("line"), max_edits)))
+    wide = lines.select("hash", "line", F.encode("line", "UTF-32").alias("wide"))
+    keyed = wide.select("hash", "line", F.inline(segment_keys(F.col("wide"), max_edits)))
     shared = keyed.groupBy("key").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a <> b")
     shared = broadcast_if_small(materialize(shared.select("key"), "shared-segments"))
     rows = materialize(keyed.join(shared, "key", "left_semi").distinct(), "candidate-lines")
@@ -78,6 +81,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
     """
     lines = long_lines(docs, min_chars)
     near = broadcast_if_small(materialize(near_copies(lines, max_edits), "near-lines"))
+    lines = materialize(lines.drop("line"), "line-places")
     place = F.struct("key_id", "key_text", "line_no")
     repeats = (lines.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"))
                .join(near.select("hash", F.lit(True).alias("near")).distinct(), "hash", "left")
@@ -87,7 +91,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
              .join(repeats.select(F.col("hash").alias("other"), F.col("first").alias("other_first")), "other")
              .where("other_first < first").select("hash", F.lit(True).alias("later")).distinct())
     decided = broadcast_if_small(materialize(repeats.join(later, "hash", "left"), "line-decisions"))
-    return (lines.drop("line").join(decided, "hash").where(F.col("later").isNotNull() | (place != F.col("first")))
+    return (lines.join(decided, "hash").where(F.col("later").isNotNull() | (place != F.col("first")))
             .groupBy("key_id", "key_text").agg(F.collect_set("line_no").alias("line_numbers")))
 
 
