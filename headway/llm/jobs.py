@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.llm import contamination, lines, near_copies, quality, shards, tokens
+from headway.llm import contamination, licenses, lines, near_copies, pages, quality, shards, tokens
 from headway.session import materialize
 from headway.sources.tables import read_table
 
@@ -81,3 +81,15 @@ def group_near_copies(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Size of every document's shingle set, and the group of near copies it belongs to."""
     grouped = near_copies.group_near_copies(read_table(spark, corpus_dir, "documents"))
     return grouped.select("doc_id", "n_shingles", "component_id")
+
+
+def render_pages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The visible text of every web page, with its layout."""
+    return read_table(spark, corpus_dir, "pages").select(
+        "page_id", "url", pages.visible_text(F.col("html")).alias("text"))
+
+
+def find_licenses(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every paragraph of the corpus that is a licence notice, with its licence family."""
+    found = licenses.find_licenses(read_table(spark, corpus_dir, "documents"))
+    return found.withColumnRenamed("key_id", "doc_id").drop("key_text")
