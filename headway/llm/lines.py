@@ -55,22 +55,27 @@ def long_lines(docs: DataFrame, min_chars: int) -> DataFrame:
             .where(F.length("line") >= min_chars).withColumn("hash", F.xxhash64("line")))
 
 
-def near_copies(lines: DataFrame, max_edits: int) -> DataFrame:
+def near_copies(places: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
     """Pairs of different lines within ``max_edits`` edits: hashes ``hash`` and ``other``, in both directions.
 
-    A first pass finds the keys that different lines share. They are few, and
-    counting them combines copies of a line before the shuffle, however frequent
-    it is. Only lines with such a key are joined, and the join yields confirmed pairs only.
+    ``places`` has the keys of each line, ``lines`` its text. First come the keys
+    that different lines share. They are few, and counting them combines copies of
+    a line before the shuffle, however frequent it is. Only lines with such a key
+    are joined, and the join yields confirmed pairs only.
     """
-    wide = lines.select("hash", "line", F.encode("line", "UTF-32").alias("wide"))
-    keyed = wide.select("hash", "line", F.inline(segment_keys(F.col("wide"), max_edits)))
+    keyed = places.select("hash", F.inline("keys"))
     shared = keyed.groupBy("key").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a <> b")
     shared = broadcast_if_small(materialize(shared.select("key"), "shared-segments"))
-    rows = materialize(keyed.join(shared, "key", "left_semi").distinct(), "candidate-lines")
-    close = rows.where("own").alias("l").join(rows.alias("r"), (F.col("l.key") == F.col("r.key")) & (F.col("l.hash") != F.col("r.hash"))
-                      & (F.levenshtein(F.col("l.line"), F.col("r.line"), max_edits) >= 0))
-    pairs = close.select(F.col("l.hash").alias("hash"), F.col("r.hash").alias("other"))
-    return pairs.union(pairs.select("other", "hash")).distinct()
+    met = materialize(keyed.join(shared, "key", "left_semi").distinct(), "met-segments")
+    hashes = broadcast_if_small(materialize(met.select("hash").distinct(), "met-lines"))
+    texts = materialize(lines.select("hash", "line").join(hashes, "hash", "left_semi").distinct(), "line-texts")
+    rows = met.join(texts, "hash")
+    close = rows.where("own").alias("l").join(rows.alias("r"), (
+        F.col("l.key") == F.col("r.key")) & (F.col("l.hash") != F.col("r.hash"))
+        & (F.levenshtein(F.col("l.line"), F.col("r.line"), max_edits) >= 0))
+    one, two = F.col("l.hash"), F.col("r.hash")
+    return close.select(F.inline(F.array(F.struct(one.alias("hash"), two.alias("other")),
+                                         F.struct(two.alias("hash"), one.alias("other"))))).distinct()
 
 
 def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -79,9 +84,12 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
     A line goes if an equal line, or one within ``max_edits`` edits, comes first in
     the order of document ID and line number.
     """
-    lines = long_lines(docs, min_chars)
-    near = broadcast_if_small(materialize(near_copies(lines, max_edits), "near-lines"))
-    lines = materialize(lines.drop("line"), "line-places")
+    texts = long_lines(docs, min_chars)
+    wide = texts.withColumn("wide", F.encode("line", "UTF-32"))
+    lines = materialize(wide.select(
+        "key_id", "key_text", "line_no", "hash", segment_keys(F.col("wide"), max_edits).alias("keys")), "line-places")
+    near = broadcast_if_small(materialize(near_copies(lines, texts, max_edits), "near-lines"))
+    lines = lines.drop("keys")
     place = F.struct("key_id", "key_text", "line_no")
     repeats = (lines.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"))
                .join(near.select("hash", F.lit(True).alias("near")).distinct(), "hash", "left")
