@@ -146,6 +146,7 @@ def encode(text: Column, table: bytes, pattern: str = SPLIT_PATTERN) -> Column:
     """The token IDs of each whole text, without special tokens; none for null.
 
     ``table`` is the content of the rank file. Each match of ``pattern`` is encoded by itself.
+    The column counts as non-deterministic only so that no plan encodes a text twice.
     """
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
@@ -156,7 +157,7 @@ def encode(text: Column, table: bytes, pattern: str = SPLIT_PATTERN) -> Column:
         ends = np.cumsum([0] + [len(p) // 4 for p in packed], dtype=np.int32)
         return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(packed), np.int32))
 
-    return ids(text)
+    return ids.asNondeterministic()(text)
 
 
 def decode(ids: Column, table: bytes) -> Column:
