@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.llm.components import components
@@ -24,14 +24,12 @@ from headway.session import broadcast_if_small, materialize
 
 #: Words per shingle.
 SHINGLE = 5
-#: Most frequent shingles that are told to all tasks, so that they come last in the order.
-FREQUENT = 100_000
-#: Documents of one Arrow batch that share a shingle before it counts as frequent there.
-FREQUENT_IN_BATCH = 4
+#: Number of the most frequent shingles that are told to all tasks, so that they come last in the order.
+FREQUENT = 1_000_000
 #: Different sets that may share a prefix shingle and still be paired through a join.
 CROWD = 32
 #: Shingles per block when a crowd is compared block by block.
-BLOCK = 400_000
+BLOCK = 200_000
 
 
 def _shingle_sets(words: pa.Array) -> Iterator[np.ndarray]:
@@ -59,22 +57,27 @@ def _shingle_sets(words: pa.Array) -> Iterator[np.ndarray]:
 def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The shingles that most documents share, sorted, and in how many documents each was seen.
 
-    Counts come from all documents; only shingles that several documents of a
-    batch share are reported from it. They set the order of shingles, on which the
+    Counts come from all documents; only shingles that documents of one batch
+    share are reported from it. They set the order of shingles, on which the
     amount of work depends but not the result.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(_shingle_sets(batch.column(0)))
             shingles, counts = np.unique(np.concatenate(sets or [np.empty(0, np.int64)]), return_counts=True)
-            many = counts >= FREQUENT_IN_BATCH
+            many = counts > 1
             yield pa.RecordBatch.from_arrays([pa.array(shingles[many]), pa.array(counts[many])], ["shingle", "n"])
 
     counted = docs.select(word_hashes(F.col("text")).alias("words")).mapInArrow(count, "shingle long, n long")
-    rows = (counted.groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle")
-            .limit(FREQUENT).collect())
-    found = np.array(sorted((r.shingle, r.n) for r in rows), np.int64).reshape(-1, 2)
-    return found[:, 0].copy(), found[:, 1].copy()
+    counted = materialize(counted.groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= CROWD // 4),
+                          "frequent-shingles")
+    at_least = Window.orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, 0)
+    lowest = counted.groupBy("n").count().select("n", F.sum("count").over(at_least).alias("shingles")).where(
+        F.col("shingles") <= FREQUENT).agg(F.min("n")).first()[0]
+    rows = counted.where(F.col("n") >= F.lit(lowest)).select("shingle", "n").toArrow()
+    shingles, seen = rows["shingle"].to_numpy(), rows["n"].to_numpy()
+    order = np.argsort(shingles)
+    return shingles[order], seen[order]
 
 
 def describe_sets(docs: DataFrame) -> DataFrame:
@@ -169,7 +172,7 @@ def similar_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
     published = sets.select("set_id", "n", "reach", F.explode("prefix").alias("shingle"))
     shared = (published.groupBy("shingle").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b"))
               .where("a <> b").select("shingle"))
-    shared = broadcast_if_small(materialize(shared, "shared-shingles"), 1_000_000)
+    shared = materialize(shared, "shared-shingles")
     postings = materialize(published.join(shared, "shingle", "left_semi").distinct(), "postings")
     crowded = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets"), F.min("set_id").alias("least"))
     postings = materialize(postings.join(crowded, "shingle"), "counted-postings")
@@ -182,7 +185,8 @@ def similar_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
 
     few = postings.where(F.col("sets") <= CROWD).select("shingle", "set_id", "n", "reach")
     other = few.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("set_id", "n", "reach")])
-    met = (few.join(other, "shingle").where("set_id < other_set_id")
+    sizes_fit = 4 * F.least("n", "other_n") >= 3 * F.greatest("n", "other_n")
+    met = (few.join(other, "shingle").where((F.col("set_id") < F.col("other_set_id")) & sizes_fit)
            .groupBy("set_id", "other_set_id").agg(
                F.count(F.lit(1)).alias("shared"), *[F.first(c).alias(c) for c in ("n", "reach", "other_n", "other_reach")]))
     met = (met.join(known, "set_id", "left")

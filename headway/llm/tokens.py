@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 #: How a text is cut before merging: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded pieces that a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 150_000
 #: Bytes at the start of a piece whose last tokens are remembered for other pieces that start alike.
 HEAD = 8
 NEVER = 1 << 40
@@ -95,6 +95,8 @@ class PrefixEncoder:
                     pair = last[begin - 1] << 32 | token
                     fits = apart.get(pair)
                     if fits is None:
+                        if len(apart) >= REMEMBERED:
+                            apart.clear()
                         fits = apart[pair] = self._stay_apart(last[begin - 1], token)
                     if fits:
                         last.append(token)
