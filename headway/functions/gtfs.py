@@ -22,18 +22,23 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trimmed(text) -> Column:
+    """Text without white space of any kind at either end."""
+    return F.btrim(_col(text), F.lit(" \t\n\r\x0b\x0c"))
+
+
 def gtfs_seconds(text) -> Column:
     """``H:MM:SS`` text, after trimming white space, as seconds since the service-day origin.
 
-    Empty or unparsable text gives null; hours may exceed 24.
+    Empty or unparsable text gives null, and so do hours beyond any calendar; hours may exceed 24.
     """
-    t = F.trim(_col(text))
+    t = trimmed(text)
     ok = t.rlike(TIME_PATTERN)
     h = F.regexp_extract(t, TIME_PATTERN, 1)
     m = F.regexp_extract(t, TIME_PATTERN, 2)
     s = F.regexp_extract(t, TIME_PATTERN, 3)
-    secs = h.try_cast("int") * 3600 + m.cast("int") * 60 + s.cast("int")
-    return F.when(ok, secs).cast("int")
+    secs = h.try_cast("int").cast("long") * 3600 + m.try_cast("int") * 60 + s.try_cast("int")
+    return F.when(ok, secs).try_cast("int")
 
 
 def format_day_time(seconds, wrap: bool = True) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from headway.functions.gtfs import non_empty, parse_yyyymmdd
+from headway.functions.gtfs import non_empty, parse_yyyymmdd, trimmed
 
 ENTITY_KEY = ["feed_name", "snapshot_id", "entity_pos"]
 SNAPSHOT_KEY = ["feed_name", "snapshot_id"]
@@ -18,7 +18,10 @@ SCAN_BLOCK = 1 << 12
 
 
 def dedup_entities(entities: DataFrame) -> DataFrame:
-    """One row per entity key; rows sharing a key are identical copies."""
+    """One row per entity key; rows sharing a key are identical copies.
+
+    Select the fields that are needed first: what is left of a row gets shuffled.
+    """
     return entities.dropDuplicates(ENTITY_KEY)
 
 
@@ -39,8 +42,9 @@ def entity_match_keys(entities: DataFrame) -> DataFrame:
     """Kind, route, trip ID and start date of each entity, with a per-entity key status."""
     kind = entity_kind()
     trip = F.when(kind == "trip_update", F.col("trip_update.trip")).when(kind == "vehicle", F.col("vehicle.trip"))
-    df = (dedup_entities(entities)
-          .select(*ENTITY_KEY, kind.alias("kind"), trip.alias("_trip")))
+    narrow = F.when(trip.isNotNull(), F.struct(trip["trip_id"].alias("trip_id"), trip["route_id"].alias("route_id"),
+                                               trip["start_date"].alias("start_date")))
+    df = dedup_entities(entities.select(*ENTITY_KEY, kind.alias("kind"), narrow.alias("_trip")))
     status = (F.when(~F.col("kind").isin("trip_update", "vehicle"), "not_matchable")
               .when(F.col("_trip").isNull(), "no_trip")
               .when(~non_empty("_trip.trip_id"), "no_trip_id")
@@ -59,13 +63,13 @@ def anchor_of(stus) -> F.Column:
 
 def anchor_stop(entities: DataFrame) -> DataFrame:
     """The stop update that identifies each trip update's run: the first with a stop ID."""
-    tu = dedup_entities(entities).filter(F.col("trip_update").isNotNull())
-    pos = anchor_of(F.col("trip_update.stop_time_update"))
-    anchor = F.when(pos > 0, F.get(F.col("trip_update.stop_time_update"), pos - 1))
-    return tu.select(*ENTITY_KEY,
-                     F.when(pos > 0, pos - 1).cast("int").alias("anchor_pos"),
-                     anchor["stop_id"].alias("anchor_stop_id"),
-                     anchor["stop_sequence"].alias("anchor_stop_sequence"))
+    updates = "trip_update.stop_time_update"
+    tu = entities.filter(F.col("trip_update").isNotNull()).select(
+        *ENTITY_KEY, F.col(f"{updates}.stop_id").alias("_ids"), F.col(f"{updates}.stop_sequence").alias("_sequences"))
+    pos = F.array_position(F.transform("_ids", lambda stop: stop.isNotNull()), F.lit(True))
+    at = F.when(pos > 0, pos - 1).cast("int")
+    return dedup_entities(tu.select(*ENTITY_KEY, at.alias("anchor_pos"), F.get("_ids", at).alias("anchor_stop_id"),
+                                    F.get("_sequences", at).alias("anchor_stop_sequence")))
 
 
 def header_validate(snapshots: DataFrame, entities: DataFrame) -> DataFrame:
@@ -127,8 +131,9 @@ def feed_outages(snapshots: DataFrame, gap_s: int = 300) -> DataFrame:
 
 def alert_trip_refs(entities: DataFrame) -> DataFrame:
     """The trips named by each alert's informed entities, in list order; alerts stay unchanged."""
-    al = dedup_entities(entities).filter(F.col("alert").isNotNull())
-    return (al.select(*ENTITY_KEY, F.posexplode("alert.informed_entity").alias("ie_pos", "ie"))
+    al = dedup_entities(entities.filter(F.col("alert").isNotNull()).select(
+        *ENTITY_KEY, F.col("alert.informed_entity").alias("informed_entity")))
+    return (al.select(*ENTITY_KEY, F.posexplode("informed_entity").alias("ie_pos", "ie"))
             .filter(F.col("ie.trip").isNotNull())
             .select(*ENTITY_KEY, F.col("ie_pos").cast("int").alias("ie_pos"),
                     F.col("ie.trip.route_id").alias("route_id"), F.col("ie.trip.trip_id").alias("trip_id")))
@@ -149,21 +154,23 @@ def alert_texts(entities: DataFrame) -> DataFrame:
 
 def track_changes(entities: DataFrame) -> DataFrame:
     """Stop updates whose actual track differs from the scheduled one, per route and stop."""
-    tu = dedup_entities(entities).filter(F.col("trip_update").isNotNull())
-    stus = tu.select(F.col("trip_update.trip.route_id").alias("route_id"),
-                     F.explode("trip_update.stop_time_update").alias("u"))
+    tu = dedup_entities(entities.filter(F.col("trip_update").isNotNull()).select(
+        *ENTITY_KEY, F.col("trip_update.trip.route_id").alias("route_id"),
+        F.arrays_zip(F.col("trip_update.stop_time_update.stop_id").alias("stop_id"),
+                     F.col("trip_update.stop_time_update.ext").alias("ext")).alias("updates")))
+    stus = tu.select("route_id", F.explode("updates").alias("u"))
     cmp = stus.filter(F.col("u.ext.scheduled_track").isNotNull() & F.col("u.ext.actual_track").isNotNull())
     return (cmp.groupBy("route_id", F.col("u.stop_id").alias("stop_id"))
             .agg(F.count(F.lit(1)).alias("n"),
-                 F.count_if(F.trim("u.ext.scheduled_track") != F.trim("u.ext.actual_track")).alias("changed")))
+                 F.count_if(trimmed("u.ext.scheduled_track") != trimmed("u.ext.actual_track")).alias("changed")))
 
 
 def vehicle_stop_arrivals(entities: DataFrame) -> DataFrame:
     """When each train was first and last reported stopped at each stop."""
-    vp = dedup_entities(entities).filter(F.col("vehicle").isNotNull()).select(
-        "feed_name", F.col("vehicle.trip.trip_id").alias("trip_id"),
+    vp = dedup_entities(entities.filter(F.col("vehicle").isNotNull()).select(
+        *ENTITY_KEY, F.col("vehicle.trip.trip_id").alias("trip_id"),
         F.col("vehicle.trip.start_date").alias("start_date"), F.col("vehicle.stop_id").alias("stop_id"),
-        F.col("vehicle.timestamp").alias("ts"), F.col("vehicle.current_status").alias("status"))
+        F.col("vehicle.timestamp").alias("ts"), F.col("vehicle.current_status").alias("status")))
     ok = ((F.col("status") == 1) & F.col("ts").isNotNull() & non_empty("trip_id") & non_empty("start_date")
           & non_empty("stop_id"))
     return (vp.filter(ok).groupBy("feed_name", "trip_id", "start_date", "stop_id")

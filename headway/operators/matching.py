@@ -112,11 +112,11 @@ class Timetable:
 
 def trip_update_keys(entities: DataFrame) -> DataFrame:
     """Deduplicated trip updates with their match keys and anchor stop."""
-    tu = dedup_entities(entities).filter(F.col("trip_update").isNotNull())
+    tu = entities.filter(F.col("trip_update").isNotNull())
     stus = F.col("trip_update.stop_time_update")
     pos = anchor_of(stus)
     anchor = F.when(pos > 0, F.get(stus, pos - 1))
-    return tu.select(
+    return dedup_entities(tu.select(
         *ENTITY_KEY,
         F.col("trip_update.trip.route_id").alias("route_id"),
         F.col("trip_update.trip.trip_id").alias("rt_trip_id"),
@@ -129,13 +129,13 @@ def trip_update_keys(entities: DataFrame) -> DataFrame:
         F.col("trip_update.timestamp").alias("tu_timestamp"),
         F.col("trip_update.trip.schedule_relationship").alias("schedule_relationship"),
         F.col("trip_update.vehicle.id").alias("vehicle_id"),
-        F.col("trip_update.trip.ext.train_id").alias("train_id"))
+        F.col("trip_update.trip.ext.train_id").alias("train_id")))
 
 
 def vehicle_keys(entities: DataFrame) -> DataFrame:
     """Deduplicated vehicle positions with their match keys and stop filters."""
-    vp = dedup_entities(entities).filter(F.col("vehicle").isNotNull())
-    return vp.select(
+    vp = entities.filter(F.col("vehicle").isNotNull())
+    return dedup_entities(vp.select(
         *ENTITY_KEY,
         F.col("vehicle.trip.route_id").alias("route_id"),
         F.col("vehicle.trip.trip_id").alias("rt_trip_id"),
@@ -145,7 +145,7 @@ def vehicle_keys(entities: DataFrame) -> DataFrame:
         F.col("vehicle.current_stop_sequence").alias("vp_seq"),
         F.col("vehicle.trip.schedule_relationship").alias("schedule_relationship"),
         F.col("vehicle.vehicle.id").alias("vehicle_id"),
-        F.col("vehicle.trip.ext.train_id").alias("train_id"))
+        F.col("vehicle.trip.ext.train_id").alias("train_id")))
 
 
 def _valid_keys() -> F.Column:
@@ -259,7 +259,7 @@ def _align(stus, visits) -> F.Column:
 
 
 def _event_delay(event, sched_sec, origin, aligned) -> F.Column:
-    computed = (event["time"] - (origin + sched_sec)).cast("int")
+    computed = (event["time"] - (origin + sched_sec)).try_cast("int")
     return F.when(aligned & event["time"].isNotNull() & sched_sec.isNotNull(), computed).otherwise(event["delay"])
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.functions.gtfs import (format_day_time, gtfs_seconds, parse_yyyymmdd,
-                                    service_day_origin)
+                                    service_day_origin, trimmed)
 
 WEEKDAYS = ("sunday", "monday", "tuesday", "wednesday", "thursday", "friday", "saturday")
 
@@ -217,7 +217,7 @@ def timetable_validation(trips: DataFrame, stop_times: DataFrame, routes: DataFr
         F.lit("unknown_service").alias("reason"))
 
     def bad(text, secs):
-        return F.trim(F.col(text)).isNotNull() & (F.trim(F.col(text)) != "") & F.col(secs).isNull()
+        return F.col(text).isNotNull() & (trimmed(text) != "") & F.col(secs).isNull()
 
     # The previous stop's departure, skipping stops without one, within one trip.
     w = (Window.partitionBy("schedule_digest", "trip_id").orderBy("stop_sequence")

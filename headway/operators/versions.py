@@ -62,37 +62,29 @@ def retained_versions(fetches: DataFrame, max_versions: int = MAX_VERSIONS) -> D
 
 
 def feed_registry(feed_names: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Maps each realtime feed to its timetable feed.
-
-    All realtime feeds belong to the one timetable feed of the archive (the first
-    by name when several appear), looked up once as a scalar subquery.
-    """
-    schedule_feed = fetches.select(F.min("schedule_feed_name")).scalar()
-    return feed_names.select("feed_name").distinct().withColumn("schedule_feed_name", schedule_feed)
+    """Pairs each realtime feed with every timetable feed of the archive: both lists are short."""
+    return feed_names.select("feed_name").distinct().join(
+        F.broadcast(fetches.select("schedule_feed_name").distinct()), F.lit(True))
 
 
 def retained_digest_list(fetches: DataFrame, max_versions: int = MAX_VERSIONS) -> list[str]:
-    """Digests of the retained versions of the archive's timetable feed, newest first.
+    """Digests of the retained versions of every timetable feed, newest first within a feed.
 
-    The list has at most ``max_versions`` entries whatever the size of the
+    The list has at most ``max_versions`` entries per timetable feed whatever the size of the
     archive, so it is resolved once per job and then used as literals: version
     filters reach the Parquet scans (and prune partitions of version-partitioned
     tables), and the fan-out to versions is a narrow explode instead of a join.
     """
-    schedule_feed = fetches.agg(F.min("schedule_feed_name")).first()[0]
-    ranked = (version_retention(fetches, max_versions)
-              .filter(F.col("retained") & (F.col("schedule_feed_name") == F.lit(schedule_feed)))
-              .orderBy("rank").select("schedule_digest").collect())
-    return [r[0] for r in ranked]
+    ranked = (version_retention(fetches, max_versions).filter("retained")
+              .orderBy("schedule_feed_name", "rank").select("schedule_digest").collect())
+    return list(dict.fromkeys(r[0] for r in ranked))
 
 
 def with_versions(df: DataFrame, fetches: DataFrame, max_versions: int = MAX_VERSIONS,
                   digests: list[str] | None = None) -> DataFrame:
     """Pairs every row of a realtime DataFrame with every retained timetable version.
 
-    All realtime feeds belong to the archive's one timetable feed, so each row
-    gets one copy per retained digest of that feed; ``digests`` may be passed
-    when the caller resolved them already.
+    Each row gets one copy per retained digest; ``digests`` may be passed when the caller resolved them already.
     """
     digests = retained_digest_list(fetches, max_versions) if digests is None else digests
     versions_ = F.array(*[F.lit(d) for d in digests]).cast("array<string>")
