@@ -18,6 +18,7 @@ from headway.operators import reports as R
 from headway.operators import schedule as S
 from headway.operators import versions as V
 from headway.plans import pipeline as P
+from headway.session import materialize, work_scope
 from headway.sources import gtfs_realtime as G
 from headway.sources.tables import Archive
 
@@ -319,6 +320,10 @@ def history_expire(spark: SparkSession, archive_dir: str, now=None, max_age: int
     return H.history_expire(Archive(spark, archive_dir).history, now, max_age)
 
 
+def expired_count(spark: SparkSession, archive_dir: str, now=None, max_age: int = H.MAX_AGE) -> DataFrame:
+    return H.expired_count(Archive(spark, archive_dir).history, now, max_age)
+
+
 def history_lookup(spark: SparkSession, archive_dir: str) -> DataFrame:
     a = Archive(spark, archive_dir)
     return H.history_lookup(a.history, a.entities)
@@ -352,13 +357,16 @@ def normalize_feed(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 
 def feed_export(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """Every normalized snapshot encoded per version, with its size and content tag."""
+    """The encoded message of every normalized snapshot per version, with its size and content tag.
+
+    Messages that lack a required field are left out; ``encode_feeds`` tells which and why.
+    """
     a = Archive(spark, archive_dir)
     assembled = P.normalize(_tt(a), a.snapshots, a.entities, history=None)
     encoded = G.encode_feeds(P.feed_messages(assembled, a.snapshots))
-    return encoded.select("feed_name", "snapshot_id", "schedule_digest",
-                          F.octet_length("payload").cast("long").alias("size_bytes"),
-                          F.sha2("payload", 256).alias("etag"), "encode_error")
+    return encoded.where(F.col("payload").isNotNull()).select(
+        "feed_name", "snapshot_id", "schedule_digest", "payload",
+        F.octet_length("payload").cast("long").alias("size_bytes"), F.sha2("payload", 256).alias("etag"))
 
 
 def latest_feed(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -380,8 +388,14 @@ def write_normalized(spark: SparkSession, archive_dir: str, out_dir: str) -> dic
     Writes ``snapshots`` and ``entities`` decoded from landed files, ``rejected``
     files, the normalized ``feed`` partitioned by version, the encoded
     ``messages`` and the ``published`` table of the newest output per feed and
-    version. Returns the paths written.
+    version. A feed and version without a valid new output keeps the one published
+    before. Returns the paths written.
     """
+    with work_scope(spark):
+        return _write_normalized(spark, archive_dir, out_dir)
+
+
+def _write_normalized(spark: SparkSession, archive_dir: str, out_dir: str) -> dict:
     a = Archive(spark, archive_dir)
     decoded = G.decode_payloads(a.payloads)
     paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in
@@ -393,10 +407,16 @@ def write_normalized(spark: SparkSession, archive_dir: str, out_dir: str) -> dic
     ents = a.entities.unionByName(spark.read.parquet(paths["entities"]))
     assembled = P.normalize(_tt(a), snaps, ents, history=a.history)
     assembled.write.mode("overwrite").partitionBy("schedule_digest").parquet(paths["feed"])
-    feed = spark.read.parquet(paths["feed"])
+    # The schema is given, since version names such as 012345 would be read back as numbers.
+    feed = spark.read.schema(assembled.schema).parquet(paths["feed"])
     G.encode_feeds(P.feed_messages(feed, snaps)).write.mode("overwrite").parquet(paths["messages"])
-    P.publish_latest(spark.read.parquet(paths["messages"]), snaps).write.mode("overwrite").partitionBy(
-        "feed_name", "schedule_digest").parquet(paths["published"])
+    newest = materialize(P.publish_latest(spark.read.parquet(paths["messages"]), snaps), "published")
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(paths["published"])
+    if place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place):
+        before = spark.read.schema(newest.schema).parquet(paths["published"])
+        newest = materialize(newest.unionByName(before.join(newest, ["feed_name", "schedule_digest"], "left_anti")),
+                             "published")
+    newest.write.mode("overwrite").partitionBy("feed_name", "schedule_digest").parquet(paths["published"])
     return paths
 
 
