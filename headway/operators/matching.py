@@ -319,16 +319,17 @@ def with_trip_delay(aligned: DataFrame, snapshots: DataFrame, now=None) -> DataF
     ``now`` defaults to each snapshot's header time.
     """
     ts = snapshots.select("feed_name", "snapshot_id", "feed_ts")
-    df = aligned.join(ts, ["feed_name", "snapshot_id"], "left")
     now_col = F.col("feed_ts") if now is None else F.lit(int(now))
-    first = trip_delay_of(now_col)
+    # In a column of its own, so that the search runs once per row and not once per field below.
+    df = aligned.join(ts, ["feed_name", "snapshot_id"], "left").withColumn("_first", trip_delay_of(now_col))
+    first = F.col("_first")
     given = F.col("tu_delay").isNotNull()
     est = F.struct(
         F.when(given, F.col("tu_delay")).otherwise(first["delay"]).cast("int").alias("delay"),
         F.when(given, F.lit(None)).otherwise(first["stu_pos"]).cast("int").alias("stu_pos"),
         F.when(given, F.lit(None)).otherwise(first["kind"]).alias("kind"),
         F.when(given, F.lit("given")).when(first.isNotNull(), F.lit("estimated")).alias("source"))
-    return df.withColumn("trip_delay", est).drop("feed_ts")
+    return df.withColumn("trip_delay", est).drop("feed_ts", "_first")
 
 
 def rewrite_columns(kind: str) -> list:

@@ -1,7 +1,7 @@
 """Golden cases: small hand-built archives with known matches, delays, restores and cancellations.
 
-Trip IDs, stop IDs and times are made up for the tests, in the shapes of a
-subway operator's feeds.
+Some trip IDs, stop IDs and times are those of published test cases for this kind of
+feed; the others are made up in the same shapes.
 """
 
 from __future__ import annotations
