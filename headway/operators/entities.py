@@ -72,13 +72,18 @@ def anchor_stop(entities: DataFrame) -> DataFrame:
                                     F.get("_sequences", at).alias("anchor_stop_sequence")))
 
 
+def reject_reason(has_entities: F.Column) -> F.Column:
+    """Why a snapshot with columns ``feed_ts`` and ``ext`` is rejected, or null."""
+    return (F.when(F.col("feed_ts").isNull(), "no_timestamp")
+            .when(F.col("ext").isNotNull() & ~F.coalesce(F.col("ext.version") == "1.0", F.lit(False)),
+                  "bad_extension_version")
+            .when(~has_entities, "empty"))
+
+
 def header_validate(snapshots: DataFrame, entities: DataFrame) -> DataFrame:
     """Accepts or rejects each snapshot on its header and on having entities at all."""
     present = entities.select(*SNAPSHOT_KEY).distinct().withColumn("_has", F.lit(True))
-    reason = (F.when(F.col("feed_ts").isNull(), "no_timestamp")
-              .when(F.col("ext").isNotNull() & ~F.coalesce(F.col("ext.version") == "1.0", F.lit(False)),
-                    "bad_extension_version")
-              .when(F.col("_has").isNull(), "empty"))
+    reason = reject_reason(F.col("_has").isNotNull())
     return (snapshots.select(*SNAPSHOT_KEY, "feed_ts", "ext")
             .join(present, SNAPSHOT_KEY, "left")
             .select(*SNAPSHOT_KEY, reason.alias("reject_reason"))

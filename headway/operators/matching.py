@@ -9,6 +9,10 @@ The per-message lookups of a transit feed normaliser become set-based joins:
 * Candidate runs must run on the realtime start date (a join to the dated
   service list) and have a stop event at the anchor stop (a join to stop times on
   (version, trip, stop)).
+* A match depends on route, trip ID, date and stop alone, and a run sends these in
+  many snapshots. So the distinct lookups are matched once, on narrow rows, and the
+  result is joined back as one small array with an entry per version. Rows are
+  multiplied by the versions last.
 * Trip updates take the best candidate: exact tier first, then the earliest
   anchor stop, then the smaller trip ID. Vehicle positions accept a tier only
   when exactly one stop-event row fits.
@@ -30,7 +34,7 @@ from headway.functions.gtfs import id_suffixes, non_empty, parse_yyyymmdd, servi
 from headway.operators.entities import ENTITY_KEY, anchor_of, dedup_entities
 from headway.operators.schedule import (frequency_trips, service_days, stop_index, trip_stop_lists,
                                         version_timezones, with_seconds)
-from headway.operators.versions import MAX_VERSIONS, retained_digest_list, with_versions
+from headway.operators.versions import MAX_VERSIONS, retained_digest_list
 
 TIER_NAMES = ("exact", "by_suffix")
 SCHEDULED = 0
@@ -110,13 +114,20 @@ class Timetable:
                 .join(days, ["schedule_digest", "service_id", "start_date"], "left_semi"))
 
 
+def _lookup(stop_id: str, sequence: str, usable_stop: F.Column) -> F.Column:
+    """All that a match depends on, as one join key; null when nothing can match."""
+    usable = non_empty("route_id") & non_empty("rt_trip_id") & F.col("start_date").isNotNull() & usable_stop
+    return F.when(usable, F.struct("route_id", "rt_trip_id", "start_date", F.col(stop_id).alias("stop_id"),
+                                   F.col(sequence).alias("stop_sequence")))
+
+
 def trip_update_keys(entities: DataFrame) -> DataFrame:
-    """Deduplicated trip updates with their match keys and anchor stop."""
+    """Trip updates with their match keys and anchor stop; repeated rows are kept."""
     tu = entities.filter(F.col("trip_update").isNotNull())
     stus = F.col("trip_update.stop_time_update")
     pos = anchor_of(stus)
     anchor = F.when(pos > 0, F.get(stus, pos - 1))
-    return dedup_entities(tu.select(
+    keys = tu.select(
         *ENTITY_KEY,
         F.col("trip_update.trip.route_id").alias("route_id"),
         F.col("trip_update.trip.trip_id").alias("rt_trip_id"),
@@ -129,13 +140,14 @@ def trip_update_keys(entities: DataFrame) -> DataFrame:
         F.col("trip_update.timestamp").alias("tu_timestamp"),
         F.col("trip_update.trip.schedule_relationship").alias("schedule_relationship"),
         F.col("trip_update.vehicle.id").alias("vehicle_id"),
-        F.col("trip_update.trip.ext.train_id").alias("train_id")))
+        F.col("trip_update.trip.ext.train_id").alias("train_id"))
+    return keys.withColumn("lookup", _lookup("anchor_stop_id", "anchor_seq", non_empty("anchor_stop_id")))
 
 
 def vehicle_keys(entities: DataFrame) -> DataFrame:
-    """Deduplicated vehicle positions with their match keys and stop filters."""
+    """Vehicle positions with their match keys and stop filters; repeated rows are kept."""
     vp = entities.filter(F.col("vehicle").isNotNull())
-    return dedup_entities(vp.select(
+    keys = vp.select(
         *ENTITY_KEY,
         F.col("vehicle.trip.route_id").alias("route_id"),
         F.col("vehicle.trip.trip_id").alias("rt_trip_id"),
@@ -145,26 +157,27 @@ def vehicle_keys(entities: DataFrame) -> DataFrame:
         F.col("vehicle.current_stop_sequence").alias("vp_seq"),
         F.col("vehicle.trip.schedule_relationship").alias("schedule_relationship"),
         F.col("vehicle.vehicle.id").alias("vehicle_id"),
-        F.col("vehicle.trip.ext.train_id").alias("train_id")))
+        F.col("vehicle.trip.ext.train_id").alias("train_id"))
+    return keys.withColumn("lookup", _lookup("vp_stop_id", "vp_seq",
+                                             F.col("vp_stop_id").isNull() | non_empty("vp_stop_id")))
 
 
-def _valid_keys() -> F.Column:
-    return non_empty("route_id") & non_empty("rt_trip_id") & F.col("start_date").isNotNull()
+def lookups_of(keys: DataFrame) -> DataFrame:
+    """The distinct lookups of match keys, with their fields as columns."""
+    return keys.select("lookup").filter(F.col("lookup").isNotNull()).distinct().select("lookup", "lookup.*")
 
 
-def tu_candidates(tt: Timetable, tus: DataFrame) -> DataFrame:
-    """Stop events at each trip update's anchor stop, per version and tier.
+def tu_candidates(tt: Timetable, lookups: DataFrame) -> DataFrame:
+    """Stop events at each lookup's anchor stop, per version and tier.
 
-    Rows: entity key, schedule_digest, tier, trip_id (timetable), stop_index.
+    Rows: lookup, schedule_digest, tier, trip_id (timetable), stop_index.
     """
-    look = (tus.filter(_valid_keys() & non_empty("anchor_stop_id"))
-            .select(*ENTITY_KEY, "route_id", "rt_trip_id", "start_date", "anchor_stop_id", "anchor_seq"))
-    trips = tt.candidate_trips(look)
-    stops = tt.stops.select("schedule_digest", "trip_id", F.col("stop_id").alias("anchor_stop_id"),
-                            "stop_sequence", "stop_index")
-    return (trips.join(stops, ["schedule_digest", "trip_id", "anchor_stop_id"])
-            .filter(F.col("anchor_seq").isNull() | (F.col("anchor_seq") == F.col("stop_sequence")))
-            .select(*ENTITY_KEY, "schedule_digest", "tier", "trip_id", "stop_index"))
+    stops = tt.stops.select("schedule_digest", "trip_id", "stop_id", F.col("stop_sequence").alias("_seq"),
+                            "stop_index")
+    return (tt.candidate_trips(lookups)
+            .join(stops, ["schedule_digest", "trip_id", "stop_id"])
+            .filter(F.col("stop_sequence").isNull() | (F.col("stop_sequence") == F.col("_seq")))
+            .select("lookup", "schedule_digest", "tier", "trip_id", "stop_index"))
 
 
 def tu_method(tier) -> F.Column:
@@ -172,38 +185,58 @@ def tu_method(tier) -> F.Column:
                     F.when(F.col("anchor_seq").isNotNull(), F.lit("_stop_seq")).otherwise(F.lit("")))
 
 
-def match_trip_updates(tt: Timetable, entities: DataFrame) -> DataFrame:
+BEST = "array<struct<tier:int,trip_id:string>>"
+
+
+def best_trip_update_runs(tt: Timetable, lookups: DataFrame) -> DataFrame:
+    """Per lookup, ``best``: the chosen run of each retained version, in the order of ``tt.digests``."""
+    def best(digest):
+        order = F.struct("tier", "stop_index", "trip_id")
+        return F.min(F.when(F.col("schedule_digest") == digest, order))
+
+    chosen = F.transform(F.array(*[best(d) for d in tt.digests]).cast(
+        "array<struct<tier:int,stop_index:int,trip_id:string>>"),
+        lambda b: F.when(b.isNotNull(), F.struct(b["tier"].alias("tier"), b["trip_id"].alias("trip_id"))))
+    return tu_candidates(tt, lookups).groupBy("lookup").agg(chosen.cast(BEST).alias("best"))
+
+
+def per_version(tt: Timetable, keys: DataFrame, best: DataFrame, method) -> DataFrame:
+    """Joins the chosen runs to the rows that asked for them and gives each row one copy per version."""
+    versions = F.arrays_zip(F.array(*[F.lit(d) for d in tt.digests]).cast("array<string>").alias("digest"),
+                            F.coalesce("best", F.array().cast(BEST)).alias("run"))
+    return (keys.join(best, "lookup", "left")
+            .withColumn("_v", F.explode(versions))
+            .withColumn("schedule_digest", F.col("_v.digest"))
+            .withColumn("matched_trip_id", F.col("_v.run.trip_id"))
+            .withColumn("tier", F.col("_v.run.tier"))
+            .withColumn("method", F.when(F.col("tier").isNotNull(), method(F.col("tier"))))
+            .drop("_v", "best", "lookup"))
+
+
+def match_trip_updates(tt: Timetable, entities: DataFrame, distinct: bool = False) -> DataFrame:
     """One row per (trip update, retained version) with the chosen run, if any.
 
     Carries the entity's keys and stop updates so that alignment, delays and
-    rewrites need no second pass over the entities.
+    rewrites need no second pass over the entities. ``distinct`` says that the
+    entities hold no repeated rows.
     """
-    tus = trip_update_keys(entities)
-    best = (tu_candidates(tt, tus)
-            .groupBy(*MATCH_KEY)
-            .agg(F.min(F.struct("tier", "stop_index", "trip_id")).alias("best")))
-    fanned = with_versions(tus, tt.fetches, tt.max_versions, tt.digests)
-    return (fanned.join(best, MATCH_KEY, "left")
-            .withColumn("matched_trip_id", F.col("best.trip_id"))
-            .withColumn("tier", F.col("best.tier"))
-            .withColumn("method", F.when(F.col("best").isNotNull(), tu_method(F.col("best.tier"))))
-            .drop("best"))
-
-
-def vp_candidates(tt: Timetable, vps: DataFrame) -> DataFrame:
-    """Stop-event rows fitting each vehicle position, per version and tier."""
-    look = (vps.filter(_valid_keys() & (F.col("vp_stop_id").isNull() | non_empty("vp_stop_id")))
-            .select(*ENTITY_KEY, "route_id", "rt_trip_id", "start_date", "vp_stop_id", "vp_seq"))
-    trips = tt.candidate_trips(look)
-    stops = tt.stops.select("schedule_digest", "trip_id", "stop_id", "stop_sequence", "stop_index")
-    by_stop = (trips.filter(F.col("vp_stop_id").isNotNull())
-               .join(stops.withColumnRenamed("stop_id", "vp_stop_id"), ["schedule_digest", "trip_id", "vp_stop_id"]))
+    keys = trip_update_keys(entities)
+    best = best_trip_update_runs(tt, lookups_of(keys))
+    return per_version(tt, keys if distinct else dedup_entities(keys), best, tu_method)
+
+
+def vp_candidates(tt: Timetable, lookups: DataFrame) -> DataFrame:
+    """Stop-event rows fitting each lookup of a vehicle position, per version and tier."""
+    trips = tt.candidate_trips(lookups)
+    stops = tt.stops.select("schedule_digest", "trip_id", "stop_id", F.col("stop_sequence").alias("_seq"))
+    by_stop = (trips.filter(F.col("stop_id").isNotNull())
+               .join(stops, ["schedule_digest", "trip_id", "stop_id"]))
     # Without a stop ID every stop of the trip fits; the trip's own stop list bounds the fan-out.
-    any_stop = (trips.filter(F.col("vp_stop_id").isNull())
+    any_stop = (trips.filter(F.col("stop_id").isNull())
                 .join(stops.drop("stop_id"), ["schedule_digest", "trip_id"]))
     return (by_stop.unionByName(any_stop)
-            .filter(F.col("vp_seq").isNull() | (F.col("vp_seq") == F.col("stop_sequence")))
-            .select(*ENTITY_KEY, "schedule_digest", "tier", "trip_id", "stop_index"))
+            .filter(F.col("stop_sequence").isNull() | (F.col("stop_sequence") == F.col("_seq")))
+            .select("lookup", "schedule_digest", "tier", "trip_id"))
 
 
 def vp_method(tier) -> F.Column:
@@ -212,21 +245,25 @@ def vp_method(tier) -> F.Column:
                     F.when(F.col("vp_seq").isNotNull(), F.lit("_stop_seq")).otherwise(F.lit("")))
 
 
-def match_vehicle_positions(tt: Timetable, entities: DataFrame) -> DataFrame:
-    """One row per (vehicle position, retained version): a tier counts only with exactly one fitting row."""
-    vps = vehicle_keys(entities)
-    unique = (vp_candidates(tt, vps)
-              .groupBy(*MATCH_KEY, "tier")
-              .agg(F.count(F.lit(1)).alias("n"), F.min("trip_id").alias("trip_id"))
-              .filter(F.col("n") == 1)
-              .groupBy(*MATCH_KEY)
-              .agg(F.min(F.struct("tier", "trip_id")).alias("best")))
-    fanned = with_versions(vps, tt.fetches, tt.max_versions, tt.digests)
-    return (fanned.join(unique, MATCH_KEY, "left")
-            .withColumn("matched_trip_id", F.col("best.trip_id"))
-            .withColumn("tier", F.col("best.tier"))
-            .withColumn("method", F.when(F.col("best").isNotNull(), vp_method(F.col("best.tier"))))
-            .drop("best"))
+def best_vehicle_runs(tt: Timetable, lookups: DataFrame) -> DataFrame:
+    """Per lookup, ``best``: each version's run of the first tier with exactly one fitting stop event."""
+    def only(digest, tier):
+        fits = (F.col("schedule_digest") == digest) & (F.col("tier") == tier)
+        return F.when(F.count_if(fits) == 1, F.struct(F.lit(tier).alias("tier"),
+                                                      F.min(F.when(fits, F.col("trip_id"))).alias("trip_id")))
+
+    best = F.array(*[F.coalesce(*[only(d, t) for t in range(len(TIER_NAMES))]) for d in tt.digests])
+    return vp_candidates(tt, lookups).groupBy("lookup").agg(best.cast(BEST).alias("best"))
+
+
+def match_vehicle_positions(tt: Timetable, entities: DataFrame, distinct: bool = False) -> DataFrame:
+    """One row per (vehicle position, retained version): a tier counts only with exactly one fitting row.
+
+    ``distinct`` says that the entities hold no repeated rows.
+    """
+    keys = vehicle_keys(entities)
+    best = best_vehicle_runs(tt, lookups_of(keys))
+    return per_version(tt, keys if distinct else dedup_entities(keys), best, vp_method)
 
 
 def stop_visits(stops) -> F.Column:
@@ -266,15 +303,12 @@ def _event_delay(event, sched_sec, origin, aligned) -> F.Column:
 def align_matched(tt: Timetable, matched: DataFrame) -> DataFrame:
     """Adds ``updates``: per stop update its alignment, scheduled instants and delays.
 
-    Only matched rows are joined to their trip's stop list; unmatched rows pass
-    through with a null ``updates``.
+    Unmatched rows keep a null ``updates``.
     """
-    hit = matched.filter(F.col("matched_trip_id").isNotNull())
-    miss = matched.filter(F.col("matched_trip_id").isNull())
     lists = (tt.stop_lists.withColumnRenamed("trip_id", "matched_trip_id")
              .withColumn("_visits", stop_visits(F.col("stops"))))
     zones = F.broadcast(tt.timezones)
-    joined = (hit.join(lists, ["schedule_digest", "matched_trip_id"], "left")
+    joined = (matched.join(lists, ["schedule_digest", "matched_trip_id"], "left")
               .join(zones, "schedule_digest", "left")
               .withColumn("origin", service_day_origin("start_date", "agency_timezone"))
               .withColumn("_idx", _align(F.col("stus"), F.col("_visits"))))
@@ -298,9 +332,8 @@ def align_matched(tt: Timetable, matched: DataFrame) -> DataFrame:
             F.when(aligned, arr).alias("sched_arrival"), F.when(aligned, dep).alias("sched_departure"))
 
     zipped = F.arrays_zip(F.coalesce("stus", F.array()).alias("u"), F.col("_idx").alias("k"))
-    aligned = (joined.withColumn("updates", F.transform(zipped, per_update))
-               .drop("_idx", "_visits", "stops", "origin"))
-    return aligned.unionByName(miss, allowMissingColumns=True)
+    updates = F.when(F.col("matched_trip_id").isNotNull(), F.transform(zipped, per_update))
+    return joined.withColumn("updates", updates).drop("_idx", "_visits", "stops", "origin", "agency_timezone")
 
 
 def trip_delay_of(now) -> F.Column:

@@ -164,9 +164,9 @@ def distinct_trains_approx(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def _candidates(spark, archive_dir, tier: int) -> DataFrame:
     a = Archive(spark, archive_dir)
-    tt = _tt(a)
-    return (M.tu_candidates(tt, M.trip_update_keys(a.entities)).filter(F.col("tier") == tier)
-            .select(*MKEY, "trip_id", "stop_index").distinct())
+    keys = M.trip_update_keys(a.entities)
+    found = M.tu_candidates(_tt(a), M.lookups_of(keys)).filter(F.col("tier") == tier).distinct()
+    return E.dedup_entities(keys.select(*KEY, "lookup")).join(found, "lookup").select(*MKEY, "trip_id", "stop_index")
 
 
 def match_exact(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -284,8 +284,7 @@ def cancellation_guard(spark: SparkSession, archive_dir: str, limit: int = C.CAN
 
 
 def _canceled(a: Archive, tt: M.Timetable, limit: int = C.CANCEL_LIMIT) -> DataFrame:
-    missing = _missing(a, tt)
-    return C.canceled_entities(missing, C.cancellation_guard(missing, limit), a.stop_times)
+    return C.canceled_entities(_missing(a, tt), tt.stop_times, limit)
 
 
 def canceled_entities(spark: SparkSession, archive_dir: str, limit: int = C.CANCEL_LIMIT) -> DataFrame:
