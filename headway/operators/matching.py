@@ -301,49 +301,62 @@ def _event_delay(event, sched_sec, origin, aligned) -> F.Column:
 
 
 def align_matched(tt: Timetable, matched: DataFrame) -> DataFrame:
-    """Adds ``updates``: per stop update its alignment, scheduled instants and delays.
+    """Adds what every delay is computed from: the run's ``stops``, its day's ``origin`` and ``aligned``.
 
-    Unmatched rows keep a null ``updates``.
+    ``aligned`` pairs each stop update ``u`` with its scheduled stop index ``k``, in
+    list order; it is null for unmatched rows. Readers take only the fields that they
+    need from it, with ``aligned_fields``.
     """
     lists = (tt.stop_lists.withColumnRenamed("trip_id", "matched_trip_id")
              .withColumn("_visits", stop_visits(F.col("stops"))))
-    zones = F.broadcast(tt.timezones)
-    joined = (matched.join(lists, ["schedule_digest", "matched_trip_id"], "left")
-              .join(zones, "schedule_digest", "left")
-              .withColumn("origin", service_day_origin("start_date", "agency_timezone"))
-              .withColumn("_idx", _align(F.col("stus"), F.col("_visits"))))
-
-    def per_update(z, i):
-        # Each update travels with its own alignment, so the fold above is referenced
-        # once per row, never once per element.
-        u, k = z["u"], z["k"]
-        aligned = k.isNotNull()
-        s = F.get(F.col("stops"), k)
-        arr = F.col("origin") + s["arrival_sec"]
-        dep = F.col("origin") + s["departure_sec"]
-        return F.struct(
-            i.cast("int").alias("stu_pos"), u["stop_id"].alias("stop_id"), k.alias("aligned_index"),
-            F.when(aligned, s["stop_sequence"]).otherwise(u["stop_sequence"]).alias("stop_sequence"),
-            u["arrival"]["time"].alias("arrival_time"),
-            _event_delay(u["arrival"], s["arrival_sec"], F.col("origin"), aligned).alias("arrival_delay"),
-            u["departure"]["time"].alias("departure_time"),
-            _event_delay(u["departure"], s["departure_sec"], F.col("origin"), aligned).alias("departure_delay"),
-            F.when(aligned, F.lit(SCHEDULED)).otherwise(u["schedule_relationship"]).alias("schedule_relationship"),
-            F.when(aligned, arr).alias("sched_arrival"), F.when(aligned, dep).alias("sched_departure"))
-
-    zipped = F.arrays_zip(F.coalesce("stus", F.array()).alias("u"), F.col("_idx").alias("k"))
-    updates = F.when(F.col("matched_trip_id").isNotNull(), F.transform(zipped, per_update))
-    return joined.withColumn("updates", updates).drop("_idx", "_visits", "stops", "origin", "agency_timezone")
+    pairs = F.arrays_zip(F.coalesce("stus", F.array()).alias("u"), _align(F.col("stus"), F.col("_visits")).alias("k"))
+    return (matched.join(lists, ["schedule_digest", "matched_trip_id"], "left")
+            .join(F.broadcast(tt.timezones), "schedule_digest", "left")
+            .withColumn("origin", service_day_origin("start_date", "agency_timezone"))
+            .withColumn("aligned", F.when(F.col("matched_trip_id").isNotNull(), pairs))
+            .drop("_visits", "agency_timezone"))
+
+
+def aligned_fields(pair, pos) -> dict[str, F.Column]:
+    """One aligned stop update's scheduled instants, delays and rewritten fields, by name.
+
+    ``pair`` is an element of ``aligned`` and ``pos`` its position; the row's
+    ``stops`` and ``origin`` must be in scope.
+    """
+    u, k = pair["u"], pair["k"]
+    hit = k.isNotNull()
+    stop, origin = F.get(F.col("stops"), k), F.col("origin")
+    return {
+        "stu_pos": pos.cast("int"),
+        "stop_id": u["stop_id"],
+        "aligned_index": k,
+        "stop_sequence": F.when(hit, stop["stop_sequence"]).otherwise(u["stop_sequence"]),
+        "arrival_time": u["arrival"]["time"],
+        "arrival_delay": _event_delay(u["arrival"], stop["arrival_sec"], origin, hit),
+        "departure_time": u["departure"]["time"],
+        "departure_delay": _event_delay(u["departure"], stop["departure_sec"], origin, hit),
+        "schedule_relationship": F.when(hit, F.lit(SCHEDULED)).otherwise(u["schedule_relationship"]),
+        "sched_arrival": F.when(hit, origin + stop["arrival_sec"]),
+        "sched_departure": F.when(hit, origin + stop["departure_sec"]),
+    }
+
+
+def aligned_array(*fields: str) -> F.Column:
+    """The named fields of every aligned stop update, as an array in list order."""
+    def element(pair, pos):
+        values = aligned_fields(pair, pos)
+        return F.struct(*[values[name].alias(name) for name in fields])
+    return F.transform("aligned", element)
 
 
 def trip_delay_of(now) -> F.Column:
     """The delay of the first event after ``now`` that has one, in list order, arrival first."""
-    events = F.flatten(F.transform("updates", lambda u: F.array(
-        F.struct(u["stu_pos"].alias("stu_pos"), F.lit("arrival").alias("kind"),
-                 u["arrival_time"].alias("time"), u["arrival_delay"].alias("delay")),
-        F.struct(u["stu_pos"].alias("stu_pos"), F.lit("departure").alias("kind"),
-                 u["departure_time"].alias("time"), u["departure_delay"].alias("delay")))))
-    return F.get(F.filter(events, lambda e: (e["time"] > now) & e["delay"].isNotNull()), 0)
+    def events(pair, pos):
+        values = aligned_fields(pair, pos)
+        return F.array(*[F.struct(values["stu_pos"].alias("stu_pos"), F.lit(kind).alias("kind"),
+                                  F.when(values[f"{kind}_time"] > now, values[f"{kind}_delay"]).alias("delay"))
+                         for kind in ("arrival", "departure")])
+    return F.get(F.filter(F.flatten(F.transform("aligned", events)), lambda e: e["delay"].isNotNull()), 0)
 
 
 def with_trip_delay(aligned: DataFrame, snapshots: DataFrame, now=None) -> DataFrame:

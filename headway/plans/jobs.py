@@ -341,8 +341,12 @@ def restore_missing_stop_list(spark: SparkSession, archive_dir: str) -> DataFram
 # Whole feeds ------------------------------------------------------------------------------------------
 
 def all_snapshots(a: Archive) -> tuple[DataFrame, DataFrame]:
-    """Snapshots and entities of the archive tables plus those decoded from landed files."""
-    decoded = G.decode_payloads(a.payloads)
+    """Snapshots and entities of the archive tables plus those decoded from landed files.
+
+    Files are decoded once. A snapshot that the tables hold already is not taken from a file.
+    """
+    decoded = materialize(G.decode_payloads(a.payloads), "landed")
+    decoded = decoded.join(a.snapshots.select(*E.SNAPSHOT_KEY), E.SNAPSHOT_KEY, "left_anti")
     snaps = a.snapshots.unionByName(G.decoded_snapshots(decoded))
     ents = a.entities.unionByName(G.decoded_entities(decoded))
     return snaps, ents

@@ -1,4 +1,4 @@
-"""Fixed Spark schemas of the realtime tables; nothing is inferred from data."""
+"""Fixed Spark schemas of the archive tables; nothing is inferred from data."""
 
 TRIP = ("struct<trip_id:string,route_id:string,start_date:string,start_time:string,direction_id:int,"
         "schedule_relationship:int,ext:struct<train_id:string,is_assigned:boolean,direction:int>>")
@@ -24,3 +24,24 @@ ENTITIES = ("snapshot_id bigint, feed_name string, entity_pos int, id string, is
 PAYLOADS = "snapshot_id bigint, feed_name string, received_at timestamp, file_name string, payload binary"
 HISTORY = ("trip_id string, start_date date, stop_id string, observed_ts bigint, arrival_time bigint, "
            "arrival_delay int, departure_time bigint, departure_delay int")
+
+FETCHES = ("fetch_id bigint, schedule_feed_name string, fetched_at timestamp, http_status int, "
+           "content_sha256 string, size_bytes bigint")
+AGENCY = "schedule_digest string, agency_id string, agency_name string, agency_timezone string, agency_url string"
+ROUTES = ("schedule_digest string, route_id string, agency_id string, route_short_name string, "
+          "route_long_name string, route_type int, route_color string")
+CALENDAR = ("schedule_digest string, service_id string, monday int, tuesday int, wednesday int, thursday int, "
+            "friday int, saturday int, sunday int, start_date string, end_date string")
+CALENDAR_DATES = "schedule_digest string, service_id string, date string, exception_type int"
+TRIPS = ("schedule_digest string, trip_id string, route_id string, service_id string, direction_id int, "
+         "shape_id string, trip_headsign string")
+STOP_TIMES = ("schedule_digest string, trip_id string, arrival_time string, departure_time string, "
+              "stop_id string, stop_sequence int")
+FREQUENCIES = "schedule_digest string, trip_id string, start_time string, end_time string, headway_secs int"
+
+TABLES = {
+    "timetable_fetches": FETCHES, "timetable_agency": AGENCY, "timetable_routes": ROUTES,
+    "timetable_calendar": CALENDAR, "timetable_calendar_dates": CALENDAR_DATES, "timetable_trips": TRIPS,
+    "timetable_stop_times": STOP_TIMES, "timetable_frequencies": FREQUENCIES,
+    "feed_snapshots": SNAPSHOTS, "feed_entities": ENTITIES, "feed_payloads": PAYLOADS, "stop_history": HISTORY,
+}

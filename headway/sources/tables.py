@@ -11,6 +11,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from headway.sources import schemas
+
 TIMETABLE_TABLES = (
     "timetable_fetches", "timetable_agency", "timetable_routes", "timetable_calendar",
     "timetable_calendar_dates", "timetable_trips", "timetable_stop_times", "timetable_frequencies",
@@ -34,7 +36,7 @@ class Archive:
         self.dir = archive_dir
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.dir, name)
+        return self.spark.read.schema(schemas.TABLES[name]).parquet(table_path(self.dir, name))
 
     @cached_property
     def fetches(self) -> DataFrame:

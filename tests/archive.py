@@ -12,29 +12,6 @@ from zoneinfo import ZoneInfo
 
 from headway.sources import schemas
 
-TIMETABLE_DDL = {
-    "timetable_fetches": "fetch_id long, schedule_feed_name string, fetched_at timestamp, http_status int, "
-                         "content_sha256 string, size_bytes long",
-    "timetable_agency": "schedule_digest string, agency_id string, agency_name string, agency_timezone string, "
-                        "agency_url string",
-    "timetable_routes": "schedule_digest string, route_id string, agency_id string, route_short_name string, "
-                        "route_long_name string, route_type int, route_color string",
-    "timetable_calendar": "schedule_digest string, service_id string, monday int, tuesday int, wednesday int, "
-                          "thursday int, friday int, saturday int, sunday int, start_date string, end_date string",
-    "timetable_calendar_dates": "schedule_digest string, service_id string, date string, exception_type int",
-    "timetable_trips": "schedule_digest string, trip_id string, route_id string, service_id string, "
-                       "direction_id int, shape_id string, trip_headsign string",
-    "timetable_stop_times": "schedule_digest string, trip_id string, arrival_time string, departure_time string, "
-                            "stop_id string, stop_sequence int",
-    "timetable_frequencies": "schedule_digest string, trip_id string, start_time string, end_time string, "
-                             "headway_secs int",
-}
-REALTIME_DDL = {
-    "feed_snapshots": schemas.SNAPSHOTS,
-    "feed_entities": schemas.ENTITIES,
-    "feed_payloads": schemas.PAYLOADS,
-    "stop_history": schemas.HISTORY,
-}
 WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 
 
@@ -48,7 +25,7 @@ class MiniArchive:
 
     def __init__(self, folder: str):
         self.folder = str(folder)
-        self.rows = {name: [] for name in {**TIMETABLE_DDL, **REALTIME_DDL}}
+        self.rows = {name: [] for name in schemas.TABLES}
 
     def version(self, digest: str, zone: str, fetched_at: dt.datetime, fetch_id: int, feed: str = "subway"):
         self.rows["timetable_fetches"].append(
@@ -96,7 +73,7 @@ class MiniArchive:
         return self
 
     def write(self, spark) -> str:
-        for name, ddl in {**TIMETABLE_DDL, **REALTIME_DDL}.items():
+        for name, ddl in schemas.TABLES.items():
             spark.createDataFrame(self.rows[name], ddl).write.mode("overwrite").parquet(
                 os.path.join(self.folder, f"{name}.parquet"))
         return self.folder
