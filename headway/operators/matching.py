@@ -392,6 +392,6 @@ def rewrite_columns(kind: str) -> list:
 
 def rewritten_trips(tu_matched: DataFrame, vp_matched: DataFrame) -> DataFrame:
     """Per (entity, version, kind): the trip ID, relationship and vehicle ID after matching."""
-    cols = MATCH_KEY + ["route_id", "start_date"]
+    cols = MATCH_KEY + ["route_id", "start_date", "matched_trip_id"]
     return (tu_matched.select(*cols, *rewrite_columns("trip_update"))
             .unionByName(vp_matched.select(*cols, *rewrite_columns("vehicle"))))

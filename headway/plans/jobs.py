@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from headway.operators import audits as A
 from headway.operators import cancellations as C
 from headway.operators import entities as E
 from headway.operators import history as H
@@ -18,7 +20,7 @@ from headway.operators import reports as R
 from headway.operators import schedule as S
 from headway.operators import versions as V
 from headway.plans import pipeline as P
-from headway.session import materialize, work_scope
+from headway.session import materialize, new_work_dir, work_scope
 from headway.sources import gtfs_realtime as G
 from headway.sources.tables import Archive
 
@@ -413,7 +415,10 @@ def _write_normalized(spark: SparkSession, archive_dir: str, out_dir: str) -> di
     # The schema is given, since version names such as 012345 would be read back as numbers.
     feed = spark.read.schema(assembled.schema).parquet(paths["feed"])
     G.encode_feeds(P.feed_messages(feed, snaps)).write.mode("overwrite").parquet(paths["messages"])
-    newest = materialize(P.publish_latest(spark.read.parquet(paths["messages"]), snaps), "published")
+    counts = feed.groupBy(*C.GROUP_KEY).agg(F.count(F.lit(1)).alias("entity_count"))
+    newest = materialize(P.publish_latest(spark.read.schema(G.ENCODED).parquet(paths["messages"]), snaps)
+                         .join(counts, C.GROUP_KEY).withColumn("published_at", F.current_timestamp())
+                         .to(StructType.fromDDL(P.PUBLISHED)), "published")
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(paths["published"])
     if place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place):
         before = spark.read.schema(newest.schema).parquet(paths["published"])
@@ -423,6 +428,50 @@ def _write_normalized(spark: SparkSession, archive_dir: str, out_dir: str) -> di
     return paths
 
 
+def published_feeds(spark: SparkSession, archive_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publishes every feed with ``write_normalized`` and returns the published table."""
+    paths = write_normalized(spark, archive_dir, out_dir or new_work_dir(spark, "published"))
+    return spark.read.schema(P.PUBLISHED).parquet(paths["published"]).select(
+        "feed_name", "schedule_digest", "snapshot_id", "entity_count", "payload", "etag", "size_bytes",
+        F.col("published_at").alias("modified_at"))
+
+
+# Audits -------------------------------------------------------------------------------------------------
+
+def performed_stop_times(spark: SparkSession, archive_dir: str) -> DataFrame:
+    a = Archive(spark, archive_dir)
+    tt = _tt(a)
+    snaps, ents = all_snapshots(a)
+    matched = M.match_trip_updates(tt, ents)
+    return A.performed_stop_times(tt, matched, M.align_matched(tt, matched), snaps)
+
+
+def arrival_prediction_error(spark: SparkSession, archive_dir: str, step: int = A.PREDICTION_STEP) -> DataFrame:
+    snaps, ents = all_snapshots(Archive(spark, archive_dir))
+    return A.arrival_prediction_error(ents, snaps, step)
+
+
+def restore_report(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Restored times per accepted snapshot and retained version; restoring does not depend on the version."""
+    a = Archive(spark, archive_dir)
+    snaps, ents = all_snapshots(a)
+    counts = A.restored_counts(a.history, ents, snaps, E.valid_snapshots(snaps, ents))
+    return V.with_versions(counts, a.fetches).select(*E.SNAPSHOT_KEY, "schedule_digest", "arrivals_restored",
+                                                     "departures_restored")
+
+
+def canceled_run_history(spark: SparkSession, archive_dir: str) -> DataFrame:
+    a = Archive(spark, archive_dir)
+    tt = _tt(a)
+    snaps, ents = all_snapshots(a)
+    # Narrow rows, read for the presence test and again for the reports.
+    rewritten = materialize(M.rewritten_trips(M.match_trip_updates(tt, ents), M.match_vehicle_positions(tt, ents)),
+                            "matched-runs")
+    in_period = C.runs_in_period(tt, C.replacement_periods(snaps, ents))
+    missing = C.missing_runs(in_period, C.present_trip_ids(rewritten))
+    return A.canceled_run_history(C.applied_cancellations(missing), rewritten)
+
+
 # Reports ------------------------------------------------------------------------------------------------
 
 def delay_by_route_hour(spark: SparkSession, archive_dir: str) -> DataFrame:
