@@ -17,7 +17,7 @@ from headway.session import broadcast_if_small, materialize
 
 #: Edits (insertions, deletions, substitutions of a character) up to which lines count as copies.
 MAX_EDITS = 2
-#: Shorter lines repeat by nature and are left alone.
+#: Shorter lines count as copies only if they are equal: a few edits can turn one into quite another.
 MIN_CHARS = 20
 
 
@@ -47,23 +47,23 @@ def segment_keys(line: Column, max_edits: int) -> Column:
     return F.array(*keys)
 
 
-def long_lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """The lines long enough to compare, without surrounding white space, with their place and hash."""
+def written_lines(docs: DataFrame) -> DataFrame:
+    """The lines that are not blank, without surrounding white space, with their place and hash."""
     lines = docs.select(*text_key(), F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
     line = F.btrim("raw", F.lit(" \t\r\x0b\x0c"))
     return (lines.select("key_id", "key_text", "line_no", line.alias("line"))
-            .where(F.length("line") >= min_chars).withColumn("hash", F.xxhash64("line")))
+            .where("line <> ''").withColumn("hash", F.xxhash64("line")))
 
 
 def near_copies(places: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
     """Pairs of different lines within ``max_edits`` edits: hashes ``hash`` and ``other``, in both directions.
 
-    ``places`` has the keys of each line, ``lines`` its text. First come the keys
+    ``places`` has the keys of each line (null if it is too short), ``lines`` its text. First come the keys
     that different lines share. They are few, and counting them combines copies of
     a line before the shuffle, however frequent it is. Only lines with such a key
     are joined, and the join yields confirmed pairs only.
     """
-    keyed = places.select("hash", F.inline("keys"))
+    keyed = places.where("keys is not null").select("hash", F.inline("keys"))
     shared = keyed.groupBy("key").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a <> b")
     shared = broadcast_if_small(materialize(shared.select("key"), "shared-segments"))
     met = materialize(keyed.join(shared, "key", "left_semi").distinct(), "met-segments")
@@ -82,12 +82,12 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
     """The lines to remove: ``key_id``, ``key_text`` (see ``text_key``) and ``line_numbers`` per document.
 
     A line goes if an equal line, or one within ``max_edits`` edits, comes first in
-    the order of document ID and line number.
+    the order of document ID and line number. Edits are allowed in lines of ``min_chars`` or more.
     """
-    texts = long_lines(docs, min_chars)
+    texts = written_lines(docs)
     wide = texts.withColumn("wide", F.encode("line", "UTF-32"))
-    lines = materialize(wide.select(
-        "key_id", "key_text", "line_no", "hash", segment_keys(F.col("wide"), max_edits).alias("keys")), "line-places")
+    keys = F.when(F.length("line") >= min_chars, segment_keys(F.col("wide"), max_edits))
+    lines = materialize(wide.select("key_id", "key_text", "line_no", "hash", keys.alias("keys")), "line-places")
     near = broadcast_if_small(materialize(near_copies(lines, texts, max_edits), "near-lines"))
     lines = lines.drop("keys")
     place = F.struct("key_id", "key_text", "line_no")
@@ -121,4 +121,4 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars
         "row", clean.alias("clean_text"),
         F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce(F.size("line_numbers"), F.lit(0)).cast("long").alias("n_removed"),
-        (F.col("line_numbers").isNotNull() & (F.trim(clean) == "")).alias("emptied"))
+        (F.col("line_numbers").isNotNull() & (F.btrim(clean, F.lit(" \t\n\r\x0b\x0c")) == "")).alias("emptied"))

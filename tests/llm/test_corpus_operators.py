@@ -102,13 +102,20 @@ def test_line_dedup_exact_and_near(spark, docs, no_docs):
             (4, line.replace("fox", "cat")), (5, None), (6, f"{line}\n{line}")]
     got = {r.row.doc_id: r for r in lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got[1].clean_text == rows[0][1]
-    assert got[2].clean_text == "short\nown line of the second text"
+    assert got[2].clean_text == "own line of the second text"
     assert got[3].emptied and got[6].emptied and got[6].n_removed == 2
     assert got[4].clean_text == rows[3][1] and got[5].clean_text is None and not got[5].emptied
     assert lines.remove_repeated_lines(docs).count() == len(ROWS)
     assert lines.remove_repeated_lines(no_docs).count() == 0
 
 
+def test_short_lines_go_only_if_equal(spark):
+    rows = [(1, "Menu\nHome\n---"), (2, "Menu\n\n \nHome "), (3, "Menus\nHome\nown"), (4, "Menu\n\n---\nHome")]
+    got = {r.row.doc_id: r for r in lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1].clean_text == rows[0][1] and got[3].clean_text == "Menus\nown"
+    assert got[2].emptied and got[4].emptied and not got[3].emptied
+
+
 def test_contamination_equals_direct_comparison(spark, docs, no_docs):
     items = [(1, " ".join(BASE[10:30])), (2, "TWO words"), (None, text()), (3, None), (4, " ".join(BASE[25:38]))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
