@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|[^<]+|<""", re.S)
-HIDING = re.compile(r"""\bhidden\b|display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)""", re.I)
-QUOTED = re.compile(r"""(?<!style)\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"']+)""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+HIDING = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\s*(?:!|;|$)", re.I)
 SPAN = re.compile(r"""\bcolspan\s*=\s*["']?(\d{1,3})""", re.I)
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -44,7 +44,14 @@ class Element:
         self.tag, self.attributes, self.children = tag, attributes, []
 
     def hidden(self) -> bool:
-        return self.tag in UNSEEN or bool(self.attributes) and bool(HIDING.search(QUOTED.sub("", self.attributes)))
+        """Whether a browser leaves the element out: by its tag, the attribute ``hidden`` or its own style."""
+        if self.tag in UNSEEN:
+            return True
+        for name, *values in ATTRIBUTE.findall(self.attributes):
+            name = name.lower()
+            if name == "hidden" or name == "style" and HIDING.search(html.unescape("".join(values))):
+                return True
+        return False
 
 
 def build_tree(source: str) -> Element:

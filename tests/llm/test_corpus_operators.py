@@ -192,6 +192,16 @@ def test_visible_text_keeps_layout():
     assert pages.render(pages.build_tree("<div>" * 5000 + "deep")) == "deep"
 
 
+def test_only_hiding_attributes_hide():
+    shown = ['style="overflow:hidden"', 'aria-hidden="true"', "aria-hidden=false", "data-hidden", 'title="a hidden b"',
+             "style='backface-visibility: hidden'", 'data-style="display:none"', "class=hidden"]
+    hiding = ["hidden", 'HIDDEN=""', 'class="a" hidden', 'style="color:red; display : none"', "style=visibility:hidden",
+              "style='visibility:collapse !important;'"]
+    for attributes in shown + hiding:
+        page = pages.render(pages.build_tree(f"<div {attributes}><p>text</div>"))
+        assert page == ("text" if attributes in shown else ""), attributes
+
+
 def test_licence_notices(spark, no_docs):
     rows = [(i, f"{' '.join(f'word{(i * j) % 89}' for j in range(1, 30))}") for i in range(60)]
     rows += [(100, "text before\nReleased under the MIT License."), (101, "Licensed under CC BY-NC 4.0."), (102, None), (103, "")]
