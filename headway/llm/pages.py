@@ -33,6 +33,12 @@ IMPLIED_END = {
     "tbody": ({"thead", "tbody", "tfoot", "caption"}, {"table"}), "option": ({"option"}, {"select", "datalist"}),
     "thead": ({"caption"}, {"table"}), "tfoot": ({"thead", "tbody"}, {"table"}), "body": ({"head"}, set()),
 }
+#: What a head can hold. Anything else, text included, ends it.
+IN_HEAD = set("head base basefont bgsound link meta noframes noscript script style template title".split())
+SECTIONS, CELLS = {"thead", "tbody", "tfoot"}, {"td", "th"}
+#: Parts of a table and what they can stand in; elements left open in between end there.
+TABLE_PARTS = (dict.fromkeys(SECTIONS | {"caption", "colgroup"}, {"table"}) | {"tr": SECTIONS | {"table"}}
+               | dict.fromkeys(CELLS, SECTIONS | {"table", "tr"}))
 #: Deeper elements become siblings, as in browsers.
 MAX_DEPTH = 200
 
@@ -67,22 +73,39 @@ def build_tree(source: str) -> Element:
             if open_elements[depth].tag in limit:
                 return
 
+    def open_table_part(tag: str) -> None:
+        """Goes back to where a part of the innermost table belongs, and adds the row that a loose cell lacks."""
+        for depth in range(len(open_elements) - 1, 0, -1):
+            if open_elements[depth].tag in TABLE_PARTS[tag]:
+                del open_elements[depth + 1:]
+                if tag in CELLS and open_elements[depth].tag != "tr" and len(open_elements) < MAX_DEPTH:
+                    row = Element("tr")
+                    open_elements[depth].children.append(row)
+                    open_elements.append(row)
+                return
+
     while at < len(source):
         token = TOKEN.match(source, at)
         at, tag = token.end(), token[2]
         if not tag:
             if source[token.start()] != "<" or token.end() - token.start() == 1:
+                if open_elements[-1].tag == "head" and not token[0].isspace():
+                    open_elements.pop()
                 open_elements[-1].children.append(html.unescape(token[0]))
             continue
         tag = tag.lower()
         if token[1]:
             close({tag}, {"table", "td", "th"} - {tag} if tag not in ("table", "tr", "tbody", "thead", "tfoot") else set())
             continue
+        if open_elements[-1].tag == "head" and tag not in IN_HEAD:
+            open_elements.pop()
         closed, limit = IMPLIED_END.get(tag, (set(), set()))
         if closed:
             close(closed, limit)
         if tag in BLOCKS:
             close({"p"}, {"td", "th", "li", "div", "section", "article", "blockquote", "table", "body"})
+        if tag in TABLE_PARTS:
+            open_table_part(tag)
         element = Element(tag, token[3])
         open_elements[-1].children.append(element)
         if tag in RAW:
@@ -124,16 +147,27 @@ def _table_rows(element: Element) -> list[Element]:
     rows = []
     for child in element.children:
         if isinstance(child, Element) and not child.hidden():
-            rows += [child] if child.tag == "tr" else _table_rows(child) if child.tag in ("thead", "tbody", "tfoot") else []
+            rows += [child] if child.tag == "tr" else _table_rows(child) if child.tag in SECTIONS else []
     return rows
 
 
+def _outside_cells(part: Element) -> Element:
+    """What stands in a table, or a part of it, but in no cell. Browsers show it before the table."""
+    loose = Element("div")
+    for child in part.children:
+        if isinstance(child, str) or child.tag not in (CELLS if part.tag == "tr" else SECTIONS | {"tr"}):
+            loose.children.append(child)
+        elif child.tag not in CELLS and not child.hidden():
+            loose.children.append(_outside_cells(child))
+    return loose
+
+
 def _render_table(table: Element, page: Page) -> None:
     rows = []
     for row in _table_rows(table):
         cells = []
         for cell in row.children:
-            if isinstance(cell, Element) and cell.tag in ("td", "th") and not cell.hidden():
+            if isinstance(cell, Element) and cell.tag in CELLS and not cell.hidden():
                 span = SPAN.search(cell.attributes)
                 cells += [" ".join(render(cell).split())] + [""] * (min(int(span[1]), 100) - 1 if span else 0)
         rows.append(cells)
@@ -165,12 +199,10 @@ def _render_into(element: Element, page: Page, keep_spaces: bool = False) -> Non
             page.write(f"{number}." if element.tag == "ol" else "-")
             page.space, page.indent = True, indent + "  "
         if tag == "table":
-            loose = Element("div")
-            loose.children = [c for c in child.children if isinstance(c, str) or c.tag not in ("thead", "tbody", "tfoot", "tr")]
-            _render_into(loose, page)
+            _render_into(_outside_cells(child), page)
             _render_table(child, page)
         else:
-            if tag in ("td", "th"):
+            if tag in CELLS:
                 page.space = True
             _render_into(child, page, keep_spaces or tag in ("pre", "textarea"))
         page.indent = indent

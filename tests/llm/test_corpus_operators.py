@@ -202,6 +202,21 @@ def test_only_hiding_attributes_hide():
         assert page == ("text" if attributes in shown else ""), attributes
 
 
+@pytest.mark.parametrize("source, shown", [
+    ("<table><tr><form><td>a<td>b</form></tr></table>", "a  b"),
+    ("<table><tbody><td>a<td>b<tr><td>c</table>", "a  b\nc"),
+    ("<table><td>a</td><td>b</td></table>end", "a  b\n\nend"),
+    ("<table><tr>loose<td>a</td><b>bold</b><tr><td>b</table>", "loosebold\na\nb"),
+    ("<table><tr><td>a<tbody><tr><td>b<thead><tr><td>c</table>", "a\nb\nc"),
+    ("<table><tr><td>a<table><td>in</table><td>b</table>", "a in  b"),
+    ("<html><head><title>no</title><meta name=x><style>no</style>\n<p>text<div>more</div>", "text\n\nmore"),
+    ("<head><script>no</script> just text <b>bold</b>", "just text bold"),
+    ("<head><title>no</title></head><body>text</body>", "text"),
+])
+def test_text_outside_its_place_is_shown(source, shown):
+    assert pages.render(pages.build_tree(source)) == shown
+
+
 def test_licence_notices(spark, no_docs):
     rows = [(i, f"{' '.join(f'word{(i * j) % 89}' for j in range(1, 30))}") for i in range(60)]
     rows += [(100, "text before\nReleased under the MIT License."), (101, "Licensed under CC BY-NC 4.0."), (102, None), (103, "")]
