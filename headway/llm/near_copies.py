@@ -208,11 +208,13 @@ def similar_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def group_near_copies(docs: DataFrame) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, its key, ``n_shingles`` and ``component_id``.
+    """Per row of ``docs``: ``doc_id``, its key, ``n_shingles``, ``component_id`` and ``component``.
 
     ``component_id`` is the least document ID that links of similarity reach,
     itself included. Documents without words are linked with nothing. Rows without
-    a document ID take part; their component is null only if all its IDs are.
+    a document ID take part; their ``component_id`` is null only if all IDs of the group are.
+    ``component`` tells groups apart even where document IDs repeat or are null; it is null for
+    documents without words.
     """
     sets = materialize(describe_sets(docs), "sets")
     joined = components(similar_sets(docs, sets))
@@ -223,7 +225,7 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
               .withColumn("component", F.coalesce("component", "set_id")))
     groups = materialize(groups, "groups")
     least = groups.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = broadcast_if_small(materialize(groups.join(least, "component").select("set_id", "component_id"), "named"))
+    named = broadcast_if_small(materialize(groups.join(least, "component").select("set_id", "component", "component_id"), "named"))
     return sets.join(named, "set_id", "left").select(
         "doc_id", "key_id", "key_text", F.col("n").alias("n_shingles"),
-        F.coalesce("component_id", "doc_id").alias("component_id"))
+        F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("component", "set_id").alias("component"))

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from headway.llm import (chats, components, contamination, licenses, lines, near_copies, pages, quality, shards,
                          token_files, tokens)
 
@@ -116,6 +117,15 @@ def test_short_lines_go_only_if_equal(spark):
     assert got[2].emptied and got[4].emptied and not got[3].emptied
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    other, third = text(*range(60)), text(*range(60), word="third")
+    rows = [(1, text()), (1, text()), (1, text(5)), (2, text(40)), (1, other), (None, third), (None, third),
+            (None, third + " end"), (3, "own words"), (4, ""), (4, ""), (5, None)]
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    groups = Counter((r.doc_id, (r.text or "none").split(" ")[0]) for r in kept)
+    assert groups == Counter([(1, "w0"), (1, "new0"), (None, "third0"), (3, "own"), (4, "none"), (5, "none")])
+
+
 def test_contamination_equals_direct_comparison(spark, docs, no_docs):
     items = [(1, " ".join(BASE[10:30])), (2, "TWO words"), (None, text()), (3, None), (4, " ".join(BASE[25:38]))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
