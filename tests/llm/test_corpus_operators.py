@@ -235,6 +235,22 @@ def test_licence_notices(spark, no_docs):
     assert licenses.find_licenses(no_docs).count() == 0
 
 
+def test_related_licence_notices(spark):
+    gnu = ("This {} is free software{} you can redistribute it and/or modify it under the terms of the GNU {} Public License as"
+           " published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    notices = {
+        "gpl-2.0": gnu.format("program", ";", "General", "2"), "gpl-3.0": gnu.format("program", ":", "General", "3"),
+        "lgpl-2.1": gnu.format("library", ";", "Lesser General", "2.1"), "agpl-3.0": gnu.format("program", ":", "Affero General", "3"),
+        "mit": licenses.TEMPLATES["mit"][1], "isc": licenses.TEMPLATES["isc"][0],
+        "bsd-2-clause": licenses.TEMPLATES["bsd-2-clause"][1], "bsd-3-clause": licenses.TEMPLATES["bsd-3-clause"][1]}
+    rows = [(i, f"{' '.join(f'word{(i * j) % 89}' for j in range(1, 30))}") for i in range(60)]
+    for i, notice in enumerate(notices.values()):
+        rows.append((100 + i, notice))
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).where("confirmed").collect()
+    got = {(r.key_id, r.paragraph, r.family) for r in found if r.family != "bsd"}
+    assert got == {(100 + i, 0, f) for i, f in enumerate(notices)}
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     messages = spark.createDataFrame([(1, 0, "user", "hi"), (1, 1, "assistant", None)], "conv_id long, turn int, role string, text string")
     calls = spark.createDataFrame(
