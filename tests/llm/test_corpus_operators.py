@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -235,7 +236,7 @@ def test_licence_notices(spark, no_docs):
     assert licenses.find_licenses(no_docs).count() == 0
 
 
-def test_related_licence_notices(spark):
+def test_wrapped_and_related_licence_notices(spark):
     gnu = ("This {} is free software{} you can redistribute it and/or modify it under the terms of the GNU {} Public License as"
            " published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
     notices = {
@@ -245,10 +246,11 @@ def test_related_licence_notices(spark):
         "bsd-2-clause": licenses.TEMPLATES["bsd-2-clause"][1], "bsd-3-clause": licenses.TEMPLATES["bsd-3-clause"][1]}
     rows = [(i, f"{' '.join(f'word{(i * j) % 89}' for j in range(1, 30))}") for i in range(60)]
     for i, notice in enumerate(notices.values()):
-        rows.append((100 + i, notice))
+        wrapped = "\n".join(f" * {line}" for line in textwrap.wrap(notice, 72))
+        rows += [(100 + i, notice), (200 + i, f"/*\n * Copyright 2020 Some Body\n *\n{wrapped}\n */\nint main() {{ return 0; }}")]
     found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).where("confirmed").collect()
     got = {(r.key_id, r.paragraph, r.family) for r in found if r.family != "bsd"}
-    assert got == {(100 + i, 0, f) for i, f in enumerate(notices)}
+    assert got == {(100 + i, 0, f) for i, f in enumerate(notices)} | {(200 + i, 3, f) for i, f in enumerate(notices)}
 
 
 def test_tool_calls_are_linked_ordered_and_checked(spark):
