@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 import textwrap
 from collections import Counter
@@ -263,9 +264,27 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     tools = spark.createDataFrame([("find", {"q": "string", "n": "number"}, ["q"])], "name string, parameters map<string,string>, required array<string>")
     rows = chats.format_chats(messages, calls, results, tools).collect()
     made = {r.call_id: r for r in rows if r.part == chats.CALL}
+    assert made.pop(None).status == "unnamed"
     assert {k: (r.depth, r.status, r.problems) for k, r in made.items()} == {
         "a": (0, "invalid", ["no JSON object"]), "b": (1, "invalid", ["wrong: q"]), "c": (2, "ok", []),
         "x": (0, "circular", []), "y": (0, "circular", ["unknown tool"])}
     assert '{\\"n\\":2,\\"q\\":\\"x\\"}' in made["c"].json
     assert {r.call_id: r.status for r in rows if r.part == chats.RESULT} == {"b": "ok", "c": "ok", "lost": "unasked"}
-    assert len(rows) == 10
+    assert len(rows) == 11
+
+
+def test_calls_with_repeated_or_missing_ids_all_stay(spark):
+    # The turns are made up for the test.
+    messages = spark.createDataFrame([], "conv_id long, turn int, role string, text string")
+    calls = spark.createDataFrame(
+        [(1, 1, "call_0", "a", "{}", None), (1, 3, "call_0", "b", "{}", "call_0"), (1, 5, "call_0", "c", "{}", None),
+         (1, 7, None, "d", "{}", None), (1, 9, None, "d", "{}", None)],
+        "conv_id long, turn int, call_id string, name string, arguments string, after_id string")
+    results = spark.createDataFrame([(1, 1, "call_0", "z"), (1, 6, "call_0", "x"), (1, 6, "call_0", "y"), (1, 7, None, "d"),
+                                     (1, 9, None, "d")], "conv_id long, turn int, call_id string, content string")
+    tools = spark.createDataFrame([(n, {}, []) for n in "abcd"], "name string, parameters map<string,string>, required array<string>")
+    rows = chats.format_chats(messages, calls, results, tools).collect()
+    assert sorted((r.turn, r.depth, r.status) for r in rows if r.part == chats.CALL) == [
+        (1, 0, "ok"), (3, 1, "unanswered"), (5, 0, "ok"), (7, 0, "unnamed"), (9, 0, "unnamed")]
+    assert sorted((r.turn, json.loads(r.json)["content"], r.status) for r in rows if r.part == chats.RESULT) == [
+        (1, "z", "ok"), (5, "x", "ok"), (6, "y", "repeated"), (7, "d", "unnamed"), (9, "d", "unnamed")]
