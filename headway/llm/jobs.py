@@ -11,20 +11,27 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.llm import contamination, licenses, lines, near_copies, pages, quality, shards, tokens
+from headway.llm import (centroids, contamination, licenses, lines, near_copies, pages, quality, sequences, shards,
+                         tokens)
 from headway.session import materialize
 from headway.sources.tables import read_table
 
-#: Name of the rank file in the tokenizer folder, and the number of shards a corpus is dealt into.
-RANK_FILE, SHARDS = "byte_bpe_50k.tiktoken", 24
+#: Names of the rank file and the word tokenizer in the tokenizer folder, and the number of shards a corpus is dealt into.
+RANK_FILE, WORD_FILE, SHARDS = "byte_bpe_50k.tiktoken", "word_bpe_49k.json", 24
+CLUSTERS = 8
 
 
-def rank_table(folder: str | None = None) -> bytes:
-    """The BPE rank table from a tokenizer folder, by default the one that ``TOKENIZER_DIR`` names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE), "rb") as file:
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """A file of a tokenizer folder, by default the one that ``TOKENIZER_DIR`` names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
+def rank_table(folder: str | None = None) -> bytes:
+    """The BPE rank table from a tokenizer folder."""
+    return tokenizer_file(RANK_FILE, folder)
+
+
 def judge_quality(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Counts, posterior quality and the keep decision of every document."""
     docs = read_table(spark, corpus_dir, "documents")
@@ -93,3 +100,27 @@ def find_licenses(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every paragraph of the corpus that is a licence notice, with its licence family."""
     found = licenses.find_licenses(read_table(spark, corpus_dir, "documents"))
     return found.withColumnRenamed("key_id", "doc_id").drop("key_text")
+
+
+def cluster_vectors(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The nearest of eight fitted centroids for every vector, with the spread of its cluster and of all."""
+    whole = centroids.whole_vectors(read_table(spark, corpus_dir, "embeddings"), carried=[F.col("vec_id")])
+    start = centroids.first_centroids(whole, CLUSTERS, F.sha2(F.concat(F.lit("3:"), F.col("row.vec_id")), 256))
+    fitted = centroids.fit_centroids(whole, start)
+    assigned = materialize(centroids.assign_clusters(whole, fitted), "clusters")
+    digests = spark.createDataFrame([(i, ",".join(map(str, c))) for i, c in enumerate(fitted.tolist())],
+                                    "cluster int, components string")
+    # One row for each centroid.
+    clusters = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).join(digests, "cluster")
+    total = assigned.agg(F.sum("distance")).first()[0]
+    return assigned.join(F.broadcast(clusters), "cluster").select(
+        "row.vec_id", "cluster", "distance", "cluster_inertia", F.lit(total).cast("long").alias("inertia"),
+        F.sha2("components", 256).alias("centroid_sha256"))
+
+
+def pack_sequences(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The place of every document's pieces in training sequences, with a checksum of their token IDs."""
+    cut = sequences.cut_documents(read_table(spark, corpus_dir, "documents"), tokenizer_file(WORD_FILE).decode(),
+                                  carried=[F.col("doc_id")])
+    packed = sequences.pack(cut.select("row.doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    return packed.select("row.*", "sequence_id", "offset")
