@@ -26,8 +26,8 @@ from headway.session import materialize
 LENGTH, OPEN_SEQUENCES = 2048, 4096
 #: Rows that a task packs at least, if there are as many, and the room (a share of the length) that counts as full at its end.
 TASK_ROWS, SPARE = 50_000, 1 / 256
-#: Words whose token IDs a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+#: Words whose token IDs a worker remembers before it starts afresh (about 300 MB), and the longest of them in characters.
+REMEMBERED, LONGEST_REMEMBERED = 1_500_000, 64
 
 
 class OpenSequences:
@@ -135,7 +135,9 @@ class _Words(dict):
         self.tokenizer = Tokenizer.from_str(tokenizer)
 
     def __missing__(self, word: str) -> bytes:
-        ids = self[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        if len(word) <= LONGEST_REMEMBERED:
+            self[word] = ids
         return ids
 
 
