@@ -9,6 +9,8 @@ allowed, decides.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,10 +80,28 @@ def near_copies(places: DataFrame, lines: DataFrame, max_edits: int) -> DataFram
                                          F.struct(two.alias("hash"), one.alias("other"))))).distinct()
 
 
+def copies_of_kept(pairs: DataFrame) -> DataFrame:
+    """The lines within reach of an earlier line that stays, as ``hash``.
+
+    ``pairs`` holds each near copy as ``hash`` and an earlier line as ``earlier``. A line
+    that only resembles a removed line stays, so nothing is lost over a chain of small
+    edits. Each round settles the lines without an undecided earlier one, and all near copies of those.
+    """
+    removed = []
+    while not pairs.isEmpty():
+        stay = pairs.select(F.col("earlier").alias("hash")).join(pairs, "hash", "left_anti").distinct()
+        gone = materialize(pairs.join(stay.select(F.col("hash").alias("earlier")), "earlier", "left_semi")
+                           .select("hash").distinct(), "line-copies")
+        removed.append(gone)
+        pairs = materialize(pairs.join(gone, "hash", "left_anti").join(
+            gone.select(F.col("hash").alias("earlier")), "earlier", "left_anti"), "undecided-lines")
+    return reduce(DataFrame.union, removed, pairs.select("hash"))
+
+
 def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """The lines to remove: ``key_id``, ``key_text`` (see ``text_key``) and ``line_numbers`` per document.
 
-    A line goes if an equal line, or one within ``max_edits`` edits, comes first in
+    A line goes if an equal line, or a staying one within ``max_edits`` edits, comes first in
     the order of document ID and line number. Edits are allowed in lines of ``min_chars`` or more.
     """
     texts = written_lines(docs)
@@ -95,9 +115,10 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
                .join(near.select("hash", F.lit(True).alias("near")).distinct(), "hash", "left")
                .where("copies > 1 or near").select("hash", "first"))
     repeats = materialize(repeats, "repeated-lines")
-    later = (near.join(repeats, "hash")
-             .join(repeats.select(F.col("hash").alias("other"), F.col("first").alias("other_first")), "other")
-             .where("other_first < first").select("hash", F.lit(True).alias("later")).distinct())
+    earlier = (near.join(repeats, "hash")
+               .join(repeats.select(F.col("hash").alias("other"), F.col("first").alias("other_first")), "other")
+               .where("other_first < first").select("hash", F.col("other").alias("earlier")))
+    later = copies_of_kept(materialize(earlier, "earlier-lines")).select("hash", F.lit(True).alias("later"))
     decided = broadcast_if_small(materialize(repeats.join(later, "hash", "left"), "line-decisions"))
     return (lines.join(decided, "hash").where(F.col("later").isNotNull() | (place != F.col("first")))
             .groupBy("key_id", "key_text").agg(F.collect_set("line_no").alias("line_numbers")))
