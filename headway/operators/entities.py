@@ -116,6 +116,12 @@ def _running_max_before(df: DataFrame, part: str, order: str, value: str, out: s
             .drop("_block", "_prefix", "_inside"))
 
 
+def with_newest_time(snapshots: DataFrame) -> DataFrame:
+    """Adds ``newest_ts``: the newest header time among a snapshot and those of its feed before it."""
+    times = _running_max_before(snapshots.select(*SNAPSHOT_KEY, "feed_ts"), "feed_name", "snapshot_id", "feed_ts", "_before")
+    return snapshots.join(times.select(*SNAPSHOT_KEY, F.greatest("feed_ts", "_before").alias("newest_ts")), SNAPSHOT_KEY)
+
+
 def late_snapshots(snapshots: DataFrame) -> DataFrame:
     """Snapshots whose header time is older than one that arrived before them in the same feed."""
     df = snapshots.select("feed_name", "snapshot_id", "feed_ts")
