@@ -22,7 +22,9 @@ from headway.operators import versions as V
 from headway.plans import pipeline as P
 from headway.session import materialize, new_work_dir, work_scope
 from headway.sources import gtfs_realtime as G
+from headway.sources import schemas
 from headway.sources.tables import Archive
+from headway.sources.versioned import VersionedTable
 
 KEY = E.ENTITY_KEY
 MKEY = M.MATCH_KEY
@@ -325,6 +327,21 @@ def expired_count(spark: SparkSession, archive_dir: str, now=None, max_age: int
     return H.expired_count(Archive(spark, archive_dir).history, now, max_age)
 
 
+def write_history(spark: SparkSession, archive_dir: str, table_dir: str, max_age: int | None = None) -> DataFrame:
+    """Merges the archive's observations into a history table that others read meanwhile, and returns it.
+
+    A new table starts from the archive's ``stop_history``. With ``max_age`` observations that
+    are older than the newest one by more seconds leave the table.
+    """
+    a = Archive(spark, archive_dir)
+    table = VersionedTable(spark, table_dir, schemas.HISTORY)
+    merged = H.history_upsert(table.read() if table.exists() else a.history, H.stop_observations(a.entities, a.snapshots))
+    if max_age is not None:
+        merged = H.history_expire(materialize(merged, "merged-history"), max_age=max_age)
+    table.replace(merged)
+    return table.read()
+
+
 def history_lookup(spark: SparkSession, archive_dir: str) -> DataFrame:
     a = Archive(spark, archive_dir)
     return H.history_lookup(a.history, a.entities)
@@ -393,8 +410,8 @@ def write_normalized(spark: SparkSession, archive_dir: str, out_dir: str) -> dic
     Writes ``snapshots`` and ``entities`` decoded from landed files, ``rejected``
     files, the normalized ``feed`` partitioned by version, the encoded
     ``messages`` and the ``published`` table of the newest output per feed and
-    version. A feed and version without a valid new output keeps the one published
-    before. Returns the paths written.
+    version, a ``VersionedTable`` that stays readable while it is replaced. A feed and version
+    without a valid new output keeps the one published before. Returns the paths written.
     """
     with work_scope(spark):
         return _write_normalized(spark, archive_dir, out_dir)
@@ -402,7 +419,7 @@ def write_normalized(spark: SparkSession, archive_dir: str, out_dir: str) -> dic
 
 def _write_normalized(spark: SparkSession, archive_dir: str, out_dir: str) -> dict:
     a = Archive(spark, archive_dir)
-    decoded = G.decode_payloads(a.payloads)
+    decoded = G.decode_payloads(a.payloads).join(a.snapshots.select(*E.SNAPSHOT_KEY), E.SNAPSHOT_KEY, "left_anti")
     paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in
              ("snapshots", "entities", "rejected", "feed", "messages", "published")}
     G.decoded_snapshots(decoded).write.mode("overwrite").parquet(paths["snapshots"])
@@ -414,24 +431,21 @@ def _write_normalized(spark: SparkSession, archive_dir: str, out_dir: str) -> di
     assembled.write.mode("overwrite").partitionBy("schedule_digest").parquet(paths["feed"])
     # The schema is given, since version names such as 012345 would be read back as numbers.
     feed = spark.read.schema(assembled.schema).parquet(paths["feed"])
-    G.encode_feeds(P.feed_messages(feed, snaps)).write.mode("overwrite").parquet(paths["messages"])
+    landed = a.payloads.join(spark.read.parquet(paths["snapshots"]).select(*E.SNAPSHOT_KEY), E.SNAPSHOT_KEY, "left_semi")
+    G.encode_feeds(P.feed_messages(feed, snaps, landed)).write.mode("overwrite").parquet(paths["messages"])
     counts = feed.groupBy(*C.GROUP_KEY).agg(F.count(F.lit(1)).alias("entity_count"))
     newest = materialize(P.publish_latest(spark.read.schema(G.ENCODED).parquet(paths["messages"]), snaps)
                          .join(counts, C.GROUP_KEY).withColumn("published_at", F.current_timestamp())
                          .to(StructType.fromDDL(P.PUBLISHED)), "published")
-    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(paths["published"])
-    if place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place):
-        before = spark.read.schema(newest.schema).parquet(paths["published"])
-        newest = materialize(newest.unionByName(before.join(newest, ["feed_name", "schedule_digest"], "left_anti")),
-                             "published")
-    newest.write.mode("overwrite").partitionBy("feed_name", "schedule_digest").parquet(paths["published"])
+    published = VersionedTable(spark, paths["published"], P.PUBLISHED)
+    published.replace(newest.unionByName(published.read().join(newest, ["feed_name", "schedule_digest"], "left_anti")))
     return paths
 
 
 def published_feeds(spark: SparkSession, archive_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publishes every feed with ``write_normalized`` and returns the published table."""
     paths = write_normalized(spark, archive_dir, out_dir or new_work_dir(spark, "published"))
-    return spark.read.schema(P.PUBLISHED).parquet(paths["published"]).select(
+    return VersionedTable(spark, paths["published"], P.PUBLISHED).read().select(
         "feed_name", "schedule_digest", "snapshot_id", "entity_count", "payload", "etag", "size_bytes",
         F.col("published_at").alias("modified_at"))
 
