@@ -278,6 +278,10 @@ def stop_visits(stops) -> F.Column:
         lambda s: F.struct(s["stop_index"].alias("stop_index"), s["stop_sequence"].alias("stop_sequence")))))
 
 
+#: Stands for the index of a stop that a run visits more than once.
+MANY = -2
+
+
 def _align(stus, visits) -> F.Column:
     """Greedy loop-safe alignment: the scheduled stop index of each stop update, or null.
 
@@ -291,8 +295,23 @@ def _align(stus, visits) -> F.Column:
                              & (u["stop_sequence"].isNull() | (s["stop_sequence"] == u["stop_sequence"]))), 0)
         return F.struct(F.coalesce(hit["stop_index"], acc["cur"]).alias("cur"),
                         F.concat(acc["idx"], F.array(hit["stop_index"])).alias("idx"))
-    init = F.struct(F.lit(-1).alias("cur"), F.array().cast("array<int>").alias("idx"))
-    return F.aggregate(F.coalesce(stus, F.array()), init, step)["idx"]
+
+    def only_visit(u):
+        """The index of a stop that the run visits once, MANY for one that it visits again, or null."""
+        found = F.try_element_at(visits, u["stop_id"])
+        fits = u["stop_sequence"].isNull() | (found[0]["stop_sequence"] == u["stop_sequence"])
+        return F.when(F.size(found) > 1, F.lit(MANY)).when(fits, F.get(found, 0)["stop_index"])
+
+    def settled(indexes):
+        """Mostly every stop has one visit and they come in order: then each update simply gets that."""
+        hits = F.array_compact(indexes)
+        in_order = (hits == F.array_sort(F.array_distinct(hits))) & ~F.array_contains(hits, F.lit(MANY))
+        init = F.struct(F.lit(-1).alias("cur"), F.array().cast("array<int>").alias("idx"))
+        return F.when(in_order, indexes).otherwise(F.aggregate(stus, init, step)["idx"])
+
+    stus = F.coalesce(stus, F.array())
+    # Inside a one-element array, so that the indexes are looked up once.
+    return F.get(F.transform(F.array(F.transform(stus, only_visit)), settled), 0)
 
 
 def _event_delay(event, sched_sec, origin, aligned) -> F.Column:
