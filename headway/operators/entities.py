@@ -96,7 +96,7 @@ def valid_snapshots(snapshots: DataFrame, entities: DataFrame) -> DataFrame:
     return snapshots.join(ok, SNAPSHOT_KEY, "left_semi")
 
 
-def _running_max_before(df: DataFrame, part: str, order: str, value: str, out: str) -> DataFrame:
+def running_max_before(df: DataFrame, part: str, order: str, value: str, out: str) -> DataFrame:
     """Adds ``out``: the largest ``value`` of rows with a smaller ``order`` in the same ``part``.
 
     A feed is one partition key and may hold a large share of all snapshots, so
@@ -118,14 +118,14 @@ def _running_max_before(df: DataFrame, part: str, order: str, value: str, out: s
 
 def with_newest_time(snapshots: DataFrame) -> DataFrame:
     """Adds ``newest_ts``: the newest header time among a snapshot and those of its feed before it."""
-    times = _running_max_before(snapshots.select(*SNAPSHOT_KEY, "feed_ts"), "feed_name", "snapshot_id", "feed_ts", "_before")
+    times = running_max_before(snapshots.select(*SNAPSHOT_KEY, "feed_ts"), "feed_name", "snapshot_id", "feed_ts", "_before")
     return snapshots.join(times.select(*SNAPSHOT_KEY, F.greatest("feed_ts", "_before").alias("newest_ts")), SNAPSHOT_KEY)
 
 
 def late_snapshots(snapshots: DataFrame) -> DataFrame:
     """Snapshots whose header time is older than one that arrived before them in the same feed."""
     df = snapshots.select("feed_name", "snapshot_id", "feed_ts")
-    scanned = _running_max_before(df, "feed_name", "snapshot_id", "feed_ts", "newest_before")
+    scanned = running_max_before(df, "feed_name", "snapshot_id", "feed_ts", "newest_before")
     return (scanned.filter(F.col("feed_ts") < F.col("newest_before"))
             .select("feed_name", "snapshot_id", "feed_ts", "newest_before",
                     (F.col("newest_before") - F.col("feed_ts")).alias("lag_s")))
@@ -134,7 +134,7 @@ def late_snapshots(snapshots: DataFrame) -> DataFrame:
 def feed_outages(snapshots: DataFrame, gap_s: int = 300) -> DataFrame:
     """Gaps between consecutive distinct header times of a feed longer than ``gap_s`` seconds."""
     times = snapshots.filter(F.col("feed_ts").isNotNull()).select("feed_name", "feed_ts").distinct()
-    scanned = _running_max_before(times, "feed_name", "feed_ts", "feed_ts", "_prev")
+    scanned = running_max_before(times, "feed_name", "feed_ts", "feed_ts", "_prev")
     return (scanned.filter(F.col("feed_ts") - F.col("_prev") > gap_s)
             .select("feed_name", F.col("_prev").alias("outage_start"), F.col("feed_ts").alias("outage_end"),
                     (F.col("feed_ts") - F.col("_prev")).alias("gap")))

@@ -460,6 +460,16 @@ def performed_stop_times(spark: SparkSession, archive_dir: str) -> DataFrame:
     return A.performed_stop_times(tt, matched, M.align_matched(tt, matched), snaps)
 
 
+def waiting_times(spark: SparkSession, archive_dir: str) -> DataFrame:
+    performed = materialize(performed_stop_times(spark, archive_dir), "performed-stops")
+    return A.waiting_times(_tt(Archive(spark, archive_dir)), performed)
+
+
+def alert_history(spark: SparkSession, archive_dir: str) -> DataFrame:
+    snaps, ents = all_snapshots(Archive(spark, archive_dir))
+    return A.alert_history(ents, E.valid_snapshots(snaps, ents))
+
+
 def arrival_prediction_error(spark: SparkSession, archive_dir: str, step: int = A.PREDICTION_STEP) -> DataFrame:
     snaps, ents = all_snapshots(Archive(spark, archive_dir))
     return A.arrival_prediction_error(ents, snaps, step)

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from archive import MiniArchive, local_epoch, stop_update, trip, trip_update, vehicle
+from archive import MiniArchive, alert, local_epoch, stop_update, trip, trip_update, vehicle
 from headway.plans import jobs
 
 NY = "America/New_York"
@@ -81,6 +81,36 @@ def test_report(spark, archive, name):
     assert rows(getattr(jobs, name)(spark, archive), "*") == sorted(EXPECTED[name], key=str)
 
 
+def test_waits_come_from_the_gaps_between_departures(spark, tmp_path):
+    """Planned every 10 minutes; the second of three trains is 8 minutes late, so the gaps are 18 and 2 minutes."""
+    a = MiniArchive(tmp_path).version(OLD, NY, dt.datetime(2024, 3, 1), 1).service(OLD, "wk", "we", "20240320", "20240320")
+    for n, late in enumerate((0, 480, 0)):
+        a.trip(OLD, f"X_{n}", "R", "wk", [("A", 1, None, f"10:{n}0:00"), ("B", 2, f"10:{n}5:00", f"10:{n}5:00")])
+        a.snapshot("f", n, BASE + n, [trip_update("1", trip(str(n), "R", "20240320"), [
+            stop_update("A", None, BASE + 600 * n + late), stop_update("B", BASE + 900, BASE + 900)])])
+    a.trip(OLD, "X_unseen", "R", "wk", [("A", 1, None, "10:30:00"), ("B", 2, "10:35:00", None)])
+    # Four planned departures, gaps of 600 s each; the last stop B does not count.
+    assert rows(jobs.waiting_times(spark, a.write(spark)), "*") == [
+        (OLD, "R", DAY, "A", 4, 3, 300.0, (1080**2 + 120**2) / 2400, (1080**2 + 120**2) / 2400 - 300)]
+
+
+def test_announcements_last_while_snapshots_carry_them(spark, tmp_path):
+    def said(text, *routes):
+        return alert("a", [trip("t", r, None) for r in routes], text)
+
+    a = MiniArchive(tmp_path)
+    a.snapshot("f", 1, BASE, [said("Delays", "R", "Q"), said("Works"), said("Delays", "")])
+    a.snapshot("f", 2, BASE + 30, [said("Works"), said("Delays", "B")])
+    a.snapshot("f", 3, BASE + 60, [])  # rejected, so it ends nothing
+    a.snapshot("f", 5, BASE + 90, [said("Delays", "R")])
+    a.snapshot("f", 8, BASE + 120, [{"id": "x", "alert": {"cause": 1}}, said("Works")])
+    a.snapshot("g", 2, BASE, [said("Works")])
+    assert rows(jobs.alert_history(spark, a.write(spark)), "*") == sorted([
+        ("f", 1, 0, 5, BASE, BASE + 90, 3, ["Delays"], ["B", "Q", "R"]), ("f", 1, 1, 2, BASE, BASE + 30, 2, ["Works"], []),
+        ("f", 8, 0, 8, BASE + 120, BASE + 120, 1, [], []), ("f", 8, 1, 8, BASE + 120, BASE + 120, 1, ["Works"], []),
+        ("g", 2, 0, 2, BASE, BASE, 1, ["Works"], [])], key=str)
+
+
 def test_stops_of_a_run_in_order(spark, archive):
     runs = {(r.schedule_digest, r.trip_id): [tuple(s) for s in r.stops] for r in jobs.matched_trip_stops(spark, archive).collect()}
     assert len(runs) == 6
