@@ -48,9 +48,9 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     """One row per distinct window of the benchmark: ``length``, ``window`` (hash), ``words``, ``items``.
 
     An item shorter than ``WINDOW`` is one window of its own length. Items without
-    words or without an ID are left out.
+    words are left out. An item without an ID counts, but can't be listed.
     """
-    item = benchmark.where(F.col("item_id").isNotNull()).select(
+    item = benchmark.select(
         F.col("item_id").cast("string").alias("item_id"),
         word_hashes(F.col("text"), NON_ALPHANUMERIC).alias("h")).where(F.size("h") > 0)
     length = F.least(F.size("h"), F.lit(WINDOW))

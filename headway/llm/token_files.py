@@ -23,8 +23,10 @@ BLOCK = 1 << 21
 
 
 def open_files(uri: str) -> tuple[FileSystem, str]:
-    """The file system and path of a URI as Spark writes it."""
-    return FileSystem.from_uri("file://" + uri[5:] if uri.startswith("file:/") and uri[6:7] != "/" else uri)
+    """The file system and path of a URI as Spark writes it: ``file:/`` with one slash, and ``s3a`` for S3."""
+    if uri.startswith("file:/") and not uri.startswith("file://"):
+        uri = f"file://{uri.removeprefix('file:')}"
+    return FileSystem.from_uri(f"s3://{uri.removeprefix('s3a://')}" if uri.startswith("s3a://") else uri)
 
 
 def find_separators(spark: SparkSession, folder: str, separator: int, width: int = 2, block: int = BLOCK) -> DataFrame:

@@ -129,13 +129,17 @@ def test_one_row_of_each_group_of_near_copies_stays(spark):
 
 
 def test_contamination_equals_direct_comparison(spark, docs, no_docs):
-    items = [(1, " ".join(BASE[10:30])), (2, "TWO words"), (None, text()), (3, None), (4, " ".join(BASE[25:38]))]
+    items = [(1, " ".join(BASE[10:30])), (2, "TWO words"), (3, None), (4, " ".join(BASE[25:38])), (None, "é TWO")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     got = {r.row.doc_id: r for r in contamination.measure_contamination(docs, benchmark).collect()}
     assert (got[1].n_hit, got[1]["items"], got[1].contaminated) == (28, ["1", "4"], True)
     assert [tuple(s) for s in got[1].spans] == [(10, 38)]
     assert (got[5].n_hit, got[5].contaminated) == (13, True)
     assert got[9].n_hit == got[10].n_hit == 2 and got[11].n_hit == 0
+    assert (got[12].n_hit, got[12]["items"], got[12].contaminated) == (2, [], True)
+    nameless = spark.createDataFrame([(None, text())], "item_id long, text string")
+    hit = {r.row.doc_id: (r.n_hit, r["items"]) for r in contamination.measure_contamination(docs, nameless).collect()}
+    assert (hit[1], hit[5], hit[9]) == ((60, []), (56, []), (0, []))
     assert (got[6].n_words, got[6].contaminated) == (0, False)
     assert contamination.measure_contamination(docs, benchmark.limit(0)).where("contaminated").count() == 0
     assert contamination.measure_contamination(no_docs, benchmark).count() == 0
