@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|[^<]+|<""", re.S)
 ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
-HIDING = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\s*(?:!|;|$)", re.I)
-SPAN = re.compile(r"""\bcolspan\s*=\s*["']?(\d{1,3})""", re.I)
+NOT_DISPLAYED = re.compile(r"(?:^|;)\s*display\s*:\s*none\s*(?:!|;|$)", re.I)
+VISIBILITY = re.compile(r"(?:^|;)\s*visibility\s*:\s*(visible|hidden|collapse)\s*(?:!|;|$)", re.I)
+SPAN = re.compile(r"""\b(col|row)span\s*=\s*["']?(\d{1,4})""", re.I)
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 UNSEEN = set("head script style template noscript title iframe object canvas svg datalist".split())
@@ -41,23 +42,29 @@ TABLE_PARTS = (dict.fromkeys(SECTIONS | {"caption", "colgroup"}, {"table"}) | {"
                | dict.fromkeys(CELLS, SECTIONS | {"table", "tr"}))
 #: Deeper elements become siblings, as in browsers.
 MAX_DEPTH = 200
+#: Characters up to which a table cell widens its column. Longer cells only push the rest of their own row.
+WIDE_CELL = 40
+#: Cells further right are shown as well, but push no cell of a later row aside.
+MAX_COLUMNS = 1000
 
 
 class Element:
-    __slots__ = ("tag", "attributes", "children")
+    """``hidden`` elements are left out with all they hold. Of one that is not ``visible``, visible parts still show."""
 
-    def __init__(self, tag: str, attributes: str = ""):
-        self.tag, self.attributes, self.children = tag, attributes, []
+    __slots__ = ("tag", "attributes", "children", "hidden", "visible")
 
-    def hidden(self) -> bool:
-        """Whether a browser leaves the element out: by its tag, the attribute ``hidden`` or its own style."""
-        if self.tag in UNSEEN:
-            return True
-        for name, *values in ATTRIBUTE.findall(self.attributes):
+    def __init__(self, tag: str, attributes: str = "", visible: bool = True):
+        self.tag, self.attributes, self.children = tag, attributes, []
+        self.hidden, self.visible = tag in UNSEEN, visible
+        for name, *values in ATTRIBUTE.findall(attributes):
             name = name.lower()
-            if name == "hidden" or name == "style" and HIDING.search(html.unescape("".join(values))):
-                return True
-        return False
+            if name == "hidden":
+                self.hidden = True
+            elif name == "style":
+                style = html.unescape("".join(values))
+                self.hidden |= bool(NOT_DISPLAYED.search(style))
+                for value in VISIBILITY.findall(style):
+                    self.visible = value.lower() == "visible"
 
 
 def build_tree(source: str) -> Element:
@@ -79,7 +86,7 @@ def build_tree(source: str) -> Element:
             if open_elements[depth].tag in TABLE_PARTS[tag]:
                 del open_elements[depth + 1:]
                 if tag in CELLS and open_elements[depth].tag != "tr" and len(open_elements) < MAX_DEPTH:
-                    row = Element("tr")
+                    row = Element("tr", visible=open_elements[depth].visible)
                     open_elements[depth].children.append(row)
                     open_elements.append(row)
                 return
@@ -106,7 +113,7 @@ def build_tree(source: str) -> Element:
             close({"p"}, {"td", "th", "li", "div", "section", "article", "blockquote", "table", "body"})
         if tag in TABLE_PARTS:
             open_table_part(tag)
-        element = Element(tag, token[3])
+        element = Element(tag, token[3], open_elements[-1].visible)
         open_elements[-1].children.append(element)
         if tag in RAW:
             end = re.compile(f"</{tag}[^>]*>", re.I).search(source, at)
@@ -146,46 +153,77 @@ class Page:
 def _table_rows(element: Element) -> list[Element]:
     rows = []
     for child in element.children:
-        if isinstance(child, Element) and not child.hidden():
+        if isinstance(child, Element) and not child.hidden:
             rows += [child] if child.tag == "tr" else _table_rows(child) if child.tag in SECTIONS else []
     return rows
 
 
 def _outside_cells(part: Element) -> Element:
     """What stands in a table, or a part of it, but in no cell. Browsers show it before the table."""
-    loose = Element("div")
+    loose = Element("div", visible=part.visible)
     for child in part.children:
         if isinstance(child, str) or child.tag not in (CELLS if part.tag == "tr" else SECTIONS | {"tr"}):
             loose.children.append(child)
-        elif child.tag not in CELLS and not child.hidden():
+        elif child.tag not in CELLS and not child.hidden:
             loose.children.append(_outside_cells(child))
     return loose
 
 
-def _render_table(table: Element, page: Page) -> None:
-    rows = []
+def _placed_cells(table: Element) -> list[dict[int, str]]:
+    """Per row the text of each cell by the number of its first column, with room left for cells that span."""
+    rows, taken = [], {}
     for row in _table_rows(table):
-        cells = []
+        cells, column = {}, 0
         for cell in row.children:
-            if isinstance(cell, Element) and cell.tag in CELLS and not cell.hidden():
-                span = SPAN.search(cell.attributes)
-                cells += [" ".join(render(cell).split())] + [""] * (min(int(span[1]), 100) - 1 if span else 0)
+            if isinstance(cell, Element) and cell.tag in CELLS and not cell.hidden:
+                while taken.get(column, 0) > len(rows):
+                    column += 1
+                span = {name.lower(): int(number) for name, number in SPAN.findall(cell.attributes)}
+                cells[column] = render(cell)
+                width = min(max(span.get("col", 1), 1), 100)
+                if span.get("row", 1) != 1:
+                    until = len(rows) + span["row"] if span["row"] else float("inf")
+                    taken.update(dict.fromkeys(range(column, min(column + width, MAX_COLUMNS)), until))
+                column += width
         rows.append(cells)
-    widths = [max(len(row[i]) for row in rows if i < len(row)) for i in range(max(map(len, rows), default=0))]
+    return rows
+
+
+def _render_table(table: Element, page: Page) -> None:
+    """Writes rows as lines with aligned columns. Rows with a cell of several lines come cell by cell instead.
+
+    Padding stays in proportion to the number of cells; a table in which wide spans would need more is not aligned.
+    """
+    rows = _placed_cells(table)
+    widths = dict.fromkeys(sorted({column for cells in rows for column in cells}), 0)
+    for cells in rows:
+        for column, text in cells.items():
+            if len(text) <= WIDE_CELL and "\n" not in text:
+                widths[column] = max(widths[column], len(text))
+    aligned = len(rows) * sum(width + 2 for width in widths.values()) <= (WIDE_CELL + 2) * sum(map(len, rows))
     for cells in rows:
-        line = "  ".join(text.ljust(width) for text, width in zip(cells, widths)).rstrip()
+        if any("\n" in text for text in cells.values()):
+            for text in filter(None, cells.values()):
+                page.separate(2 if "\n\n" in text else 1)
+                page.write(text, keep_spaces=True)
+                page.separate(2 if "\n\n" in text else 1)
+            continue
+        columns = widths if aligned else cells
+        line = "  ".join(cells.get(column, "").ljust(widths[column] if aligned else 0) for column in columns).rstrip()
         if line:
             page.separate(1)
             page.write(line, keep_spaces=True)
+            page.separate(1)
 
 
 def _render_into(element: Element, page: Page, keep_spaces: bool = False) -> None:
     number = 0
     for child in element.children:
         if isinstance(child, str):
-            page.write(child, keep_spaces) if child else None
+            if child and element.visible:
+                page.write(child, keep_spaces)
             continue
-        if child.hidden():
+        if child.hidden:
             continue
         tag = child.tag
         if tag == "br":
@@ -196,8 +234,10 @@ def _render_into(element: Element, page: Page, keep_spaces: bool = False) -> Non
         indent = page.indent
         if tag == "li":
             number += 1
-            page.write(f"{number}." if element.tag == "ol" else "-")
-            page.space, page.indent = True, indent + "  "
+            if child.visible:
+                page.write(f"{number}." if element.tag == "ol" else "-")
+                page.space = True
+            page.indent = indent + "  "
         if tag == "table":
             _render_into(_outside_cells(child), page)
             _render_table(child, page)

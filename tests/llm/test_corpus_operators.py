@@ -224,7 +224,7 @@ def test_only_hiding_attributes_hide():
     ("<table><td>a</td><td>b</td></table>end", "a  b\n\nend"),
     ("<table><tr>loose<td>a</td><b>bold</b><tr><td>b</table>", "loosebold\na\nb"),
     ("<table><tr><td>a<tbody><tr><td>b<thead><tr><td>c</table>", "a\nb\nc"),
-    ("<table><tr><td>a<table><td>in</table><td>b</table>", "a in  b"),
+    ("<table><tr><td>a<table><td>in</table><td>b</table>", "a\n\nin\n\nb"),
     ("<html><head><title>no</title><meta name=x><style>no</style>\n<p>text<div>more</div>", "text\n\nmore"),
     ("<head><script>no</script> just text <b>bold</b>", "just text bold"),
     ("<head><title>no</title></head><body>text</body>", "text"),
@@ -233,6 +233,36 @@ def test_text_outside_its_place_is_shown(source, shown):
     assert pages.render(pages.build_tree(source)) == shown
 
 
+@pytest.mark.parametrize("source, shown", [
+    ("<table><tr><td rowspan=2>a<td>b<td>c<tr><td>d<td>e<tr><td>f<td>g</table>", "a  b  c\n   d  e\nf  g"),
+    ("<table><tr><td rowspan=0>a<td>b<tr><td>c<tr><td>d</table>", "a  b\n   c\n   d"),
+    ("<table><tr><td colspan=2>ab<td>c<tr><td>d<td>e<td>f</table>", "ab     c\nd   e  f"),
+    ("<table><tr><td>menu<td><p>One<p>Two<ul><li>x<li>y</ul><tr><td>end</table>", "menu\n\nOne\n\nTwo\n\n- x\n- y\n\nend"),
+    ("<table><tr><td>k<td>" + "long " * 20 + "<td>x<tr><td>kk<td>v<td>y</table>", "k   " + "long " * 20 + " x\nkk  v  y"),
+    ("<div style='visibility:hidden'>no<ul><li>no<li style='visibility: visible'>yes</ul></div>", "- yes"),
+    ("<table style='visibility:hidden'><td>no<td style='visibility:visible'>yes</table>", "yes"),
+    ("<div style='display:none'><p style='visibility:visible'>no</div>", ""),
+])
+def test_tables_keep_structure_and_visible_parts_show(source, shown):
+    assert pages.render(pages.build_tree(source)).strip() == shown
+
+
+def test_text_of_tables_grows_with_the_page():
+    tall = "<table><tr><td>" + "x" * 50_000 + "<td>b" + "<tr><td>a<td>b" * 1000 + "</table>"
+    spans = "<table><tr>" + f"<td>{'y' * 40}" * 500 + "<tr><td colspan=499><td>b" * 1000 + "</table>"
+    nested = "<table><tr><td>ab<td>c<tr><td>" * 60 + "in" + "</table>" * 60
+    for source in (tall, spans, nested):
+        assert len(pages.render(pages.build_tree(source))) < 10 * len(source)
+
+
+def test_visible_text_of_odd_pages(spark):
+    sources = [None, "", "<", "<p>", "a\x00b", "<table>", "<td rowspan=9999 colspan=9999>x", "<p>one" * 20_000, "<b>same</b>", "<b>same</b>"]
+    rows = spark.createDataFrame(list(enumerate(sources)), "n int, html string").select("n", pages.visible_text(F.col("html")).alias("t"))
+    got = {r.n: r.t for r in rows.collect()}
+    assert [got[i] for i in (0, 1, 3, 5, 6, 8, 9)] == [None, "", "", "", "x", "same", "same"]
+    assert got[7].count("one") == 20_000 and rows.where("false").count() == 0
+
+
 def test_licence_notices(spark, no_docs):
     rows = [(i, f"{' '.join(f'word{(i * j) % 89}' for j in range(1, 30))}") for i in range(60)]
     rows += [(100, "text before\nReleased under the MIT License."), (101, "Licensed under CC BY-NC 4.0."), (102, None), (103, "")]
