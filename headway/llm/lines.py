@@ -21,6 +21,10 @@ from headway.session import broadcast_if_small, materialize
 MAX_EDITS = 2
 #: Shorter lines count as copies only if they are equal: a few edits can turn one into quite another.
 MIN_CHARS = 20
+#: Lines that share a segment are compared in parts of this size, each part with all of them.
+PART = 5_000
+#: Where a line stands; the least place of equal lines is the one that stays.
+PLACE = ("key_id", "key_text", "line_no")
 
 
 def segment_keys(line: Column, max_edits: int) -> Column:
@@ -57,45 +61,66 @@ def written_lines(docs: DataFrame) -> DataFrame:
             .where("line <> ''").withColumn("hash", F.xxhash64("line")))
 
 
-def near_copies(places: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
-    """Pairs of different lines within ``max_edits`` edits: hashes ``hash`` and ``other``, in both directions.
+def lines_that_meet(places: DataFrame, lines: DataFrame) -> DataFrame:
+    """Lines that share a segment with another line: one row per line and shared ``key``.
 
-    ``places`` has the keys of each line (null if it is too short), ``lines`` its text. First come the keys
-    that different lines share. They are few, and counting them combines copies of
-    a line before the shuffle, however frequent it is. Only lines with such a key
-    are joined, and the join yields confirmed pairs only.
+    ``places`` has the keys of each line (null if it is too short), ``lines`` its text. The keys that
+    different lines share come first. They are few, and counting them combines copies of
+    a line before the shuffle, however frequent it is. The result has each line once per
+    key, with its text, ``first`` place, and ``parts``, into which the lines of a frequent key are split.
     """
     keyed = places.where("keys is not null").select("hash", F.inline("keys"))
     shared = keyed.groupBy("key").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a <> b")
     shared = broadcast_if_small(materialize(shared.select("key"), "shared-segments"))
     met = materialize(keyed.join(shared, "key", "left_semi").distinct(), "met-segments")
     hashes = broadcast_if_small(materialize(met.select("hash").distinct(), "met-lines"))
-    texts = materialize(lines.select("hash", "line").join(hashes, "hash", "left_semi").distinct(), "line-texts")
-    rows = met.join(texts, "hash")
-    close = rows.where("own").alias("l").join(rows.alias("r"), (
-        F.col("l.key") == F.col("r.key")) & (F.col("l.hash") != F.col("r.hash"))
-        & (F.levenshtein(F.col("l.line"), F.col("r.line"), max_edits) >= 0))
-    one, two = F.col("l.hash"), F.col("r.hash")
-    return close.select(F.inline(F.array(F.struct(one.alias("hash"), two.alias("other")),
-                                         F.struct(two.alias("hash"), one.alias("other"))))).distinct()
-
-
-def copies_of_kept(pairs: DataFrame) -> DataFrame:
-    """The lines within reach of an earlier line that stays, as ``hash``.
-
-    ``pairs`` holds each near copy as ``hash`` and an earlier line as ``earlier``. A line
-    that only resembles a removed line stays, so nothing is lost over a chain of small
-    edits. Each round settles the lines without an undecided earlier one, and all near copies of those.
+    texts = materialize(lines.join(hashes, "hash", "left_semi").groupBy("hash", "line").agg(F.min(F.struct(*PLACE)).alias("first")),
+                        "line-texts")
+    crowded = met.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / PART).cast("int").alias("parts")).where("parts > 1")
+    crowded = broadcast_if_small(materialize(crowded, "crowded-segments"))
+    return materialize(met.join(crowded, "key", "left").join(texts, "hash").select(
+        "key", "own", "hash", "line", "first", F.coalesce("parts", F.lit(1)).alias("parts"), F.lit(True).alias("open")),
+        "meeting-lines")
+
+
+def earlier_copies(rows: DataFrame, max_edits: int) -> DataFrame:
+    """For each open line that has any, one earlier line within ``max_edits`` edits: ``hash`` and ``earlier``.
+
+    A line that is settled is preferred, then the earliest. Only this one leaves a task, so lines
+    that are all alike but for a number give as many rows as there are lines, not pairs.
+    """
+    short = rows.where("own").withColumn("part", F.pmod("hash", "parts").cast("int")).alias("l")
+    long = rows.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).alias("r")
+    l_later = F.col("l.first") > F.col("r.first")
+    # Lines of equal length that share a segment in place meet twice; once is enough.
+    close = short.join(long, (
+        (F.col("l.key") == F.col("r.key")) & (F.col("l.part") == F.col("r.part")) & (F.col("l.hash") != F.col("r.hash"))
+        & (~F.col("r.own") | l_later) & F.when(l_later, F.col("l.open")).otherwise(F.col("r.open"))
+        & (F.levenshtein(F.col("l.line"), F.col("r.line"), max_edits) >= 0)))
+    one, two = [F.struct(f"{side}.open", f"{side}.first", f"{side}.hash") for side in "lr"]
+    return (close.select(F.when(l_later, F.col("l.hash")).otherwise(F.col("r.hash")).alias("hash"),
+                         F.when(l_later, two).otherwise(one).alias("earlier"))
+            .groupBy("hash").agg(F.min("earlier")["hash"].alias("earlier")))
+
+
+def copies_of_kept(rows: DataFrame, max_edits: int) -> DataFrame:
+    """The lines within reach of an earlier line that stays, as ``hash``; ``rows`` as from ``lines_that_meet``.
+
+    A line that only resembles a removed line stays, so nothing is lost over a chain of small
+    edits. Each round settles the lines whose earlier copy is settled. The others look again among what is left.
     """
     removed = []
-    while not pairs.isEmpty():
-        stay = pairs.select(F.col("earlier").alias("hash")).join(pairs, "hash", "left_anti").distinct()
-        gone = materialize(pairs.join(stay.select(F.col("hash").alias("earlier")), "earlier", "left_semi")
-                           .select("hash").distinct(), "line-copies")
+    while True:
+        found = materialize(earlier_copies(rows, max_edits), "earlier-lines")
+        gone = materialize(found.join(found.select(F.col("hash").alias("earlier")), "earlier", "left_anti")
+                           .select("hash"), "line-copies")
         removed.append(gone)
-        pairs = materialize(pairs.join(gone, "hash", "left_anti").join(
-            gone.select(F.col("hash").alias("earlier")), "earlier", "left_anti"), "undecided-lines")
-    return reduce(DataFrame.union, removed, pairs.select("hash"))
+        waiting = materialize(found.join(gone, "hash", "left_anti").select("hash", F.lit(True).alias("waits")), "open-lines")
+        if waiting.isEmpty():
+            return reduce(DataFrame.union, removed)
+        keys = rows.join(waiting, "hash", "left_semi").select("key").distinct()
+        rows = materialize(rows.join(gone, "hash", "left_anti").join(keys, "key", "left_semi").join(waiting, "hash", "left")
+                           .withColumn("open", F.col("waits").isNotNull()).drop("waits"), "meeting-lines")
 
 
 def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -108,19 +133,11 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
     wide = texts.withColumn("wide", F.encode("line", "UTF-32"))
     keys = F.when(F.length("line") >= min_chars, segment_keys(F.col("wide"), max_edits))
     lines = materialize(wide.select("key_id", "key_text", "line_no", "hash", keys.alias("keys")), "line-places")
-    near = broadcast_if_small(materialize(near_copies(lines, texts, max_edits), "near-lines"))
-    lines = lines.drop("keys")
-    place = F.struct("key_id", "key_text", "line_no")
-    repeats = (lines.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"))
-               .join(near.select("hash", F.lit(True).alias("near")).distinct(), "hash", "left")
-               .where("copies > 1 or near").select("hash", "first"))
-    repeats = materialize(repeats, "repeated-lines")
-    earlier = (near.join(repeats, "hash")
-               .join(repeats.select(F.col("hash").alias("other"), F.col("first").alias("other_first")), "other")
-               .where("other_first < first").select("hash", F.col("other").alias("earlier")))
-    later = copies_of_kept(materialize(earlier, "earlier-lines")).select("hash", F.lit(True).alias("later"))
-    decided = broadcast_if_small(materialize(repeats.join(later, "hash", "left"), "line-decisions"))
-    return (lines.join(decided, "hash").where(F.col("later").isNotNull() | (place != F.col("first")))
+    later = copies_of_kept(lines_that_meet(lines, texts), max_edits).select("hash", F.lit(True).alias("later"))
+    decided = (lines.groupBy("hash").agg(F.min(F.struct(*PLACE)).alias("first"), F.count(F.lit(1)).alias("copies"))
+               .join(later, "hash", "left").where("copies > 1 or later").drop("copies"))
+    decided = broadcast_if_small(materialize(decided, "line-decisions"))
+    return (lines.join(decided, "hash").where(F.col("later").isNotNull() | (F.struct(*PLACE) != F.col("first")))
             .groupBy("key_id", "key_text").agg(F.collect_set("line_no").alias("line_numbers")))
 
 
