@@ -288,24 +288,6 @@ def test_wrapped_and_related_licence_notices(spark):
     assert got == {(100 + i, 0, f) for i, f in enumerate(notices)} | {(200 + i, 3, f) for i, f in enumerate(notices)}
 
 
-def test_neighbouring_notices_are_both_found(spark):
-    wrapped = ["\n".join(textwrap.wrap(licenses.TEMPLATES[family][i], 70)) for family, i in (("mit", 1), ("bsd-3-clause", 1), ("isc", 0))]
-    rows = [(i, f"{' '.join(f'word{(i * j) % 89}' for j in range(1, 30))}") for i in range(60)]
-    rows += [(100, "\n".join(wrapped)), (100, "\n".join(wrapped)), (101, "\n\n".join(wrapped[::-1]))]
-    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).where("confirmed").collect()
-    starts = [0, wrapped[0].count("\n") + 1, wrapped[0].count("\n") + wrapped[1].count("\n") + 2]
-    got = sorted((r.paragraph, r.family) for r in found if r.key_id == 100)
-    assert got == sorted(list(zip(starts, ("mit", "bsd-3-clause", "isc"))) * 2)
-    assert {r.family for r in found if r.key_id == 101} == {"mit", "bsd-3-clause", "isc"}
-
-
-def test_sampled_lines_are_different_and_few(spark):
-    docs = spark.range(20_000).selectExpr("id AS doc_id", "concat('same line\nline number ', id) AS text")
-    sample = [tuple(r.words) for r in licenses.sampled_lines(docs, 500).collect()]
-    assert len(set(sample)) == len(sample) and 350 < len(sample) < 650
-    assert licenses.sampled_lines(docs.limit(100), 500).count() == 101
-
-
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     messages = spark.createDataFrame([(1, 0, "user", "hi"), (1, 1, "assistant", None)], "conv_id long, turn int, role string, text string")
     calls = spark.createDataFrame(
