@@ -67,6 +67,12 @@ def test_near_copies_equal_brute_force(docs, no_docs):
     assert near_copies.group_near_copies(no_docs).count() == 0
 
 
+def test_copies_publish_their_shingles_once(spark):
+    docs = spark.createDataFrame([(i, text(i % 3)) for i in range(30)] + [(30, None)], "doc_id long, text string")
+    sets = near_copies.distinct_sets(near_copies.describe_sets(docs))
+    assert sorted(r.n for r in sets.collect()) == sorted(len(shingles(text(i))) for i in range(3))
+
+
 def test_crowds_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "CROWD", 3)
     monkeypatch.setattr(near_copies, "BLOCK", 200)
