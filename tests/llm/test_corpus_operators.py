@@ -134,6 +134,19 @@ def test_one_row_of_each_group_of_near_copies_stays(spark):
     assert groups == Counter([(1, "w0"), (1, "new0"), (None, "third0"), (3, "own"), (4, "none"), (5, "none")])
 
 
+def test_choosing_among_near_copies_leaves_texts_unshuffled(spark):
+    docs = spark.createDataFrame([(1, text()), (2, text(5)), (3, "own words"), (3, "own words")], "doc_id long, text string")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and sorted(r.doc_id for r in kept.collect()) == [1, 3]
+    finally:
+        spark.conf.set(limit, before)
+
+
 def test_contamination_equals_direct_comparison(spark, docs, no_docs):
     items = [(1, " ".join(BASE[10:30])), (2, "TWO words"), (3, None), (4, " ".join(BASE[25:38])), (None, "é TWO")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
