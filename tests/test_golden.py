@@ -7,6 +7,7 @@ feed; the others are made up in the same shapes.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -119,6 +120,26 @@ def loop_line(spark, tmp_path_factory):
     return a.write(spark)
 
 
+@pytest.fixture
+def no_broadcast(spark):
+    """Plans joins as if every table were large."""
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    yield
+    spark.conf.set(limit, before)
+
+
+def shuffles_of(df, capsys, column: str) -> int:
+    """How many shuffles of the plan carry a column."""
+    df.explain("formatted")
+    return sum(f"{column}#" in c for c in re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out))
+
+
+def test_stop_updates_are_shuffled_once(spark, loop_line, no_broadcast, capsys):
+    assert shuffles_of(jobs.stop_delays(spark, loop_line), capsys, "stus") == 1
+
+
 def test_loop_trip_aligns_each_visit(spark, loop_line):
     a = Archive(spark, loop_line)
     tt = M.Timetable.from_archive(a, separator="-")
