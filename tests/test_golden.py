@@ -140,6 +140,11 @@ def test_stop_updates_are_shuffled_once(spark, loop_line, no_broadcast, capsys):
     assert shuffles_of(jobs.stop_delays(spark, loop_line), capsys, "stus") == 1
 
 
+def test_trip_delays_shuffle_stop_updates_before_the_versions(spark, loop_line, no_broadcast, capsys):
+    delays = jobs.trip_delay(spark, loop_line)
+    assert shuffles_of(delays, capsys, "stus") == 2 and shuffles_of(delays, capsys, "aligned") == 0
+
+
 def test_loop_trip_aligns_each_visit(spark, loop_line):
     a = Archive(spark, loop_line)
     tt = M.Timetable.from_archive(a, separator="-")
