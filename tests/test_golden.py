@@ -145,6 +145,11 @@ def test_trip_delays_shuffle_stop_updates_before_the_versions(spark, loop_line,
     assert shuffles_of(delays, capsys, "stus") == 2 and shuffles_of(delays, capsys, "aligned") == 0
 
 
+def test_whole_entities_are_matched_before_they_are_copied_per_version(spark, loop_line, no_broadcast, capsys):
+    # The one shuffle that drops repeated rows carries the columns under other names.
+    assert shuffles_of(jobs.match_feed(spark, loop_line), capsys, "alert") == 0
+
+
 def test_loop_trip_aligns_each_visit(spark, loop_line):
     a = Archive(spark, loop_line)
     tt = M.Timetable.from_archive(a, separator="-")
