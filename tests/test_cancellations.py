@@ -44,6 +44,27 @@ def test_counts_equal_the_listed_runs(spark, messy):
     assert sorted(map(tuple, jobs.cancellations_by_route(spark, messy).collect())) == sorted(map(tuple, listed))
 
 
+def test_cancellations_are_the_missing_runs_in_order(spark, messy):
+    """Each snapshot's missing runs, numbered from 0 by route, trip ID and date, for short and very long periods."""
+    listed = sorted(map(tuple, jobs.missing_runs(spark, messy).select(*C.GROUP_KEY, "route_id", "trip_id", "service_date").collect()))
+    expected, last = [], None
+    for *group, route, trip_id, day in listed:
+        pos = pos + 1 if group == last else 0
+        last = group
+        expected.append((*group, pos, route, trip_id, day.strftime("%Y%m%d")))
+    found = jobs.canceled_entities(spark, messy).select(*C.GROUP_KEY, "entity_pos", "route_id", "trip_id", "start_date")
+    assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_missing_runs_are_not_shuffled(spark, messy):
+    """Snapshots times runs is far more than either, so what joins the two must be the last thing to be moved."""
+    for job in (jobs.canceled_entities,):
+        found = job(spark, messy)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        above = plan[:plan.index("Join")]
+        assert "Exchange" not in above and "Window" not in above
+
+
 def test_guard_and_route_counts_list_no_runs(spark, messy, monkeypatch):
     """Snapshots times runs is far more than either, so these two reports must do without the list."""
     for name in ("runs_in_period", "_visiting_runs"):
