@@ -58,7 +58,7 @@ def test_cancellations_are_the_missing_runs_in_order(spark, messy):
 
 def test_missing_runs_are_not_shuffled(spark, messy):
     """Snapshots times runs is far more than either, so what joins the two must be the last thing to be moved."""
-    for job in (jobs.runs_in_period, jobs.canceled_entities):
+    for job in (jobs.runs_in_period, jobs.missing_runs, jobs.canceled_entities):
         found = job(spark, messy)
         plan = found._jdf.queryExecution().executedPlan().toString()
         above = plan[:plan.index("Join")]
