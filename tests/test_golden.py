@@ -150,6 +150,15 @@ def test_whole_entities_are_matched_before_they_are_copied_per_version(spark, lo
     assert shuffles_of(jobs.match_feed(spark, loop_line), capsys, "alert") == 0
 
 
+@pytest.mark.parametrize("job", [jobs.segment_delay_growth, jobs.stop_delays, jobs.trip_delay])
+def test_stop_updates_are_aligned_once(spark, loop_line, capsys, job):
+    """The loop over stop updates stands in one place of the plan, before they get a copy per version."""
+    job(spark, loop_line).explain("extended")
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    (aligning,) = [line for line in plan.splitlines() if " aggregate(" in line or "(aggregate(" in line]
+    assert aligning.count("aggregate(") == 1 and "_versions" in aligning
+
+
 def test_loop_trip_aligns_each_visit(spark, loop_line):
     a = Archive(spark, loop_line)
     tt = M.Timetable.from_archive(a, separator="-")
